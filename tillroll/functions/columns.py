@@ -15,11 +15,11 @@ from tillroll.constants import TIERS
 # tab to carriage return, separators 1C-1F, space, next line, no-break space,
 # Ogham space, the en quad to hair space range, line and paragraph separators,
 # narrow no-break, medium mathematical and ideographic spaces.
-EDGE_SPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+EDGE_SPACES = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-EDGE_SPACE_PATTERN = f"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
 
 
 def col_(c: str | Column) -> Column:
@@ -27,8 +27,12 @@ def col_(c: str | Column) -> Column:
 
 
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(col_(c), EDGE_SPACE_PATTERN, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    A character-set trim, not a regular expression: it runs inside generated
+    code at the cost of a scan over the string's ends.
+    """
+    return F.btrim(col_(c), F.lit(EDGE_SPACES))
 
 
 def normalize_text(c: str | Column) -> Column:

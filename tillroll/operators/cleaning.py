@@ -49,12 +49,14 @@ def excluded_code(code: str | Column, patterns: Sequence[str]) -> Column:
 def step_flags(patterns: Sequence[str], country: str = HOME_COUNTRY,
                drop_missing_customer: bool = True) -> list[tuple[str, Column]]:
     """The filter of each row-level cleaning step, on normalised lines."""
+    # Price and country tests are left bare (a WHERE drops their nulls) so the
+    # country equality reaches the Parquet scan as a pushed filter.
     customer_known = F.col("customer_id").isNotNull() if drop_missing_customer else F.lit(True)
     return [
         ("customer known", customer_known),
-        ("price > 0", F.coalesce(F.col("price") > 0, F.lit(False))),
+        ("price > 0", F.col("price") > 0),
         ("stock code not excluded", ~excluded_code("stock_code", patterns)),
-        ("country matches", F.coalesce(F.col("country") == F.lit(country), F.lit(False))),
+        ("country matches", F.col("country") == F.lit(country)),
     ]
 
 

@@ -10,6 +10,7 @@ optimum with no empty cluster.  Only k centroids ever reach the driver.
 from __future__ import annotations
 
 import concurrent.futures as _cf
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -85,12 +86,20 @@ def vectorize(features: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def fit_kmeans(features: DataFrame, k: int, seed: int = SEED, n_init: int = 10, max_iter: int = 300,
-               cols: Sequence[str] = FEATURES, parallelism: int = 4) -> tuple[Centers, float]:
+               cols: Sequence[str] = FEATURES, parallelism: int = 10,
+               rows_per_partition: int = 100_000) -> tuple[Centers, float]:
     """Best of ``n_init`` seeded MLlib K-Means starts (seeds seed, seed+1, ...), refined to a local optimum.
 
-    Returns the centers and the inertia of the final assignment.
+    The starts run as concurrent Spark jobs over one cached copy of the
+    features, split into about one partition per ``rows_per_partition``
+    customers: each K-Means iteration is a job, so a small customer table in
+    many partitions would spend its time scheduling tasks.  Returns the
+    centers and the inertia of the final assignment.
     """
-    vec = vectorize(features, cols).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    n = features.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    vec = (vectorize(features, cols).select("features").repartition(parts)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         def one(i: int):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)

@@ -72,7 +72,7 @@ def rank_rows(df: DataFrame, order_by: Sequence[str | Column], partition_by: Seq
     out = joined.withColumn(rank_col, (F.col("_rk_offset") + F.col("_rk_idx") - F.col("_rk_first") + 1).cast(T.LongType()))
     if running_sum:
         value, name = running_sum
-        within = Window.partitionBy("_rk_pid").orderBy("_rk_idx").rowsBetween(Window.unboundedPreceding, 0)
+        within = Window.partitionBy("_rk_pid", *groups).orderBy("_rk_idx").rowsBetween(Window.unboundedPreceding, 0)
         out = out.withColumn(name, F.coalesce(F.col("_rk_soffset"), F.lit(0)) + F.sum(value).over(within))
     drop = [c for c in out.columns if c.startswith("_rk_")]
     return out.drop(*drop)

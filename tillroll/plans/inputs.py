@@ -1,12 +1,57 @@
-"""The inputs every job starts from: raw lines and clean lines of a data folder."""
+"""The inputs every job starts from: raw lines, and the silver layer of clean lines.
+
+Jobs over clean lines read the silver table rather than re-cleaning the raw
+lines each time.  The silver table lives under a layer root keyed by the data
+folder and a signature of its input files (paths, sizes, modification
+times), so it is built once per input and rebuilt when an input file
+changes.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.constants import HOME_COUNTRY
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.sources.tables import load_exclusions, load_lines
+from tillroll.session import shared_dir
+from tillroll.sources import layers
+from tillroll.sources.tables import load_exclusions, load_lines, table_path
+
+SOURCE_TABLES = ("invoice_lines", "code_exclusions")
+
+
+def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> str:
+    """Digest of the files behind the input tables: path, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def layer_root(spark: SparkSession, folder: str) -> str:
+    """Where the layers built from a data folder live.
+
+    ``tillroll.layers.root`` in the session configuration names it directly;
+    otherwise it is a place inside the shared checkpoint folder, keyed by the
+    folder and the signature of its input files.
+    """
+    configured = spark.conf.get("tillroll.layers.root", None)
+    if configured:
+        return configured.rstrip("/")
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/tillroll-layers/{key}-{source_signature(spark, folder)}"
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +59,19 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_lines(spark, folder)
 
 
+def silver_table_name(country: str | None) -> str:
+    if country == HOME_COUNTRY:
+        return "transactions_clean"
+    if country is None:
+        return "transactions_clean_all_countries"
+    return "transactions_clean_" + hashlib.sha1(country.encode()).hexdigest()[:8]
+
+
 def clean_lines(spark: SparkSession, folder: str, country: str | None = HOME_COUNTRY) -> DataFrame:
-    """Distinct clean lines with revenue, using the folder's exclusion list."""
-    return clean_transactions(raw_lines(spark, folder), load_exclusions(spark, folder), country=country)
+    """Distinct clean lines with revenue (the silver table), built once per input."""
+    root = layer_root(spark, folder)
+    name = silver_table_name(country)
+    if not layers.table_exists(spark, root, name):
+        silver = clean_transactions(raw_lines(spark, folder), load_exclusions(spark, folder), country=country)
+        layers.write_table(silver, root, name)
+    return layers.read_table(spark, root, name)

@@ -9,7 +9,6 @@ append.  Stage timings go to the log and to a ``run_log`` table.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import logging
 import time
 from collections.abc import Sequence
@@ -23,8 +22,8 @@ from tillroll.constants import (
 )
 from tillroll.operators import baskets, rfm, segments
 from tillroll.operators.cleaning import clean_transactions
+from tillroll.plans.inputs import layer_root
 from tillroll.plans.segmentation import kmeans_segments
-from tillroll.session import shared_dir
 from tillroll.sources import layers
 from tillroll.sources.tables import conform_lines, load_exclusions, read_invoice_lines, table_path
 
@@ -40,19 +39,6 @@ STAGE_TABLES = {
 }
 
 
-def layer_root(spark: SparkSession, folder: str) -> str:
-    """Where the layers built from a data folder live.
-
-    ``tillroll.layers.root`` in the session configuration names it directly;
-    otherwise it is a per-folder place inside the shared checkpoint folder.
-    """
-    configured = spark.conf.get("tillroll.layers.root", None)
-    if configured:
-        return configured.rstrip("/")
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/tillroll-layers/{digest}"
-
-
 def ingest(spark: SparkSession, raw: DataFrame, patterns: Sequence[str], root: str,
            country: str = HOME_COUNTRY) -> DataFrame:
     """Write bronze (all raw lines, conformed) and silver (clean lines); return silver."""
