@@ -159,6 +159,18 @@ def top_products_per_segment(lines: DataFrame, customers: DataFrame, label: str
                          F.bround("revenue", 2).cast(T.DecimalType(38, 2)).alias("revenue"))
 
 
+def top_products_matrix(top: DataFrame, label: str = "cluster_label",
+                        labels: Sequence[str] = TIERS) -> DataFrame:
+    """Top products as a rank-by-label grid: one row per rank, one column per tier label.
+
+    The columns are the given labels in tier order, so the schema does not
+    depend on which labels the data holds; an absent label gives nulls.
+    """
+    return (top.groupBy("rank").pivot(label, list(labels))
+               .agg(F.first("description"))
+               .orderBy("rank"))
+
+
 def overview_kpis(customers: DataFrame, rules: DataFrame | None, label: str = "cluster_label") -> DataFrame:
     """Customers, net revenue, revenue per customer, labels, and rules (0 without a rules table)."""
     agg = customers.agg(

@@ -164,6 +164,12 @@ def top_products_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     return segments.top_products_per_segment(lines, view_of(lines), "cluster_label", 10)
 
 
+def top_products_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-segment top-ten products laid out as rank by segment label."""
+    lines = clean_lines(spark, folder)
+    return segments.top_products_matrix(segments.top_products_per_segment(lines, view_of(lines), "cluster_label", 10))
+
+
 def segment_drilldown(spark: SparkSession, folder: str, chosen: str = "Champions") -> DataFrame:
     lines = clean_lines(spark, folder)
     return segments.segment_drilldown(lines, view_of(lines), chosen, "cluster_label", 15)
