@@ -5,14 +5,14 @@ DuckDB SQL over the raw tables registered as views under their names.  Files
 that build on shared definitions start with a ``-- uses:`` line naming the
 shared CTE files to prepend: ``clean_lines`` (``clean``, ``purchases``) and
 ``rfm_tables`` (``rfm``, ``segs``, ``feats``, ``assigned``, ``named``,
-``custseg``, ``view``).
+``custseg``, ``view``) and ``basket_tables`` (``itemsets``, ``rules``).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ("clean_lines", "rfm_tables")
+_SHARED = ("clean_lines", "rfm_tables", "basket_tables")
 
 
 def _text(name: str) -> str:
