@@ -179,3 +179,115 @@ def cluster_quality(features: DataFrame, labels: DataFrame, centers: Centers | N
     spark = features.sparkSession
     schema = "k int, inertia double, silhouette double, davies_bouldin double, calinski_harabasz double"
     return spark.createDataFrame([(k, inertia, sil, db, ch)], schema)
+
+
+_MULTI_SCHEMA = "labelling int, probe_id long, own int, cluster int, dsum double, cnt long"
+
+
+def _multi_partial_sums(probes: pd.DataFrame, refs: pd.DataFrame, cols: Sequence[str], width: int) -> pd.DataFrame:
+    """Distance sums from each probe to each reference cluster, for every labelling at once."""
+    if probes.empty or refs.empty:
+        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                             [("labelling", "int32"), ("probe_id", "int64"), ("own", "int32"),
+                              ("cluster", "int32"), ("dsum", "float64"), ("cnt", "int64")]})
+    p = probes[list(cols)].to_numpy(dtype=np.float64)
+    r = refs[list(cols)].to_numpy(dtype=np.float64)
+    d = np.sqrt(np.maximum(((p[:, None, :] - r[None, :, :]) ** 2).sum(axis=2), 0.0))
+    p_labels = np.stack(probes["labels"].to_numpy())
+    r_labels = np.stack(refs["labels"].to_numpy())
+    ids = probes["customer_id"].to_numpy(dtype=np.int64)
+    out = []
+    for t in range(width):
+        for c in np.unique(r_labels[:, t]):
+            mask = r_labels[:, t] == c
+            out.append(pd.DataFrame({"labelling": np.int32(t), "probe_id": ids,
+                                     "own": p_labels[:, t].astype(np.int32), "cluster": np.int32(c),
+                                     "dsum": d[:, mask].sum(axis=1), "cnt": np.int64(mask.sum())}))
+    return pd.concat(out, ignore_index=True)
+
+
+def silhouettes(features: DataFrame, labels: DataFrame, width: int, cols: Sequence[str] = FEATURES,
+                block_rows: int = 2048) -> DataFrame:
+    """Exact mean silhouette of several labellings of the same points.
+
+    ``labels`` holds customer_id and ``labels``, an array with one cluster per
+    labelling.  Each pair of point blocks is one co-grouped task that builds
+    its distance block once and scores every labelling with it.  Returns
+    labelling, probes, silhouette.
+    """
+    pts = features.select("customer_id", *cols).join(labels.select("customer_id", "labels"), "customer_id")
+    n = pts.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    keyed = pts.withColumn("_blk", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast(T.IntegerType()))
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    fields = [F.col(c).alias(c) for c in ["customer_id", "labels", *cols]]
+    probes = keyed.select("*", others.alias("_other")).select(
+        F.col("_blk").alias("pb"), F.col("_other").alias("rb"), *fields)
+    refs = keyed.select("*", others.alias("_other")).select(
+        F.col("_other").alias("pb"), F.col("_blk").alias("rb"), *fields)
+    cols = list(cols)
+
+    def fn(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return _multi_partial_sums(left, right, cols, width)
+
+    sums = probes.groupBy("pb", "rb").cogroup(refs.groupBy("pb", "rb")).applyInPandas(fn, _MULTI_SCHEMA)
+    per = sums.groupBy("labelling", "probe_id", "own", "cluster").agg(
+        F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
+    probe = per.groupBy("labelling", "probe_id").agg(
+        F.max(F.when(F.col("cluster") == F.col("own"), F.col("cnt"))).alias("own_n"),
+        F.max(F.when(F.col("cluster") == F.col("own"), F.col("dsum"))).alias("own_sum"),
+        F.min(F.when(F.col("cluster") != F.col("own"), F.col("dsum") / F.col("cnt"))).alias("b"),
+    )
+    a = F.col("own_sum") / (F.col("own_n") - 1)
+    s = (F.when(F.col("own_n") <= 1, F.lit(0.0))
+          .otherwise(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b")))))
+    return probe.select("labelling", F.coalesce(s, F.lit(0.0)).alias("s")).groupBy("labelling").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("probes"), F.avg("s").alias("silhouette"))
+
+
+def sweep_quality(features: DataFrame, fitted: dict[int, list[list[float]]],
+                  cols: Sequence[str] = FEATURES) -> DataFrame:
+    """k, inertia, silhouette, Davies-Bouldin and Calinski-Harabasz for several fitted clusterings.
+
+    Every clustering is scored about its cluster means, in one aggregation
+    pass and one silhouette pass over the points for all of them.
+    """
+    from tillroll.operators.clustering import nearest_center
+
+    ks = sorted(fitted)
+    labelled = features.select("customer_id", *cols, F.array(*[
+        nearest_center(fitted[k], cols)["cluster"] for k in ks]).alias("labels")).cache()
+    long = labelled.select("customer_id", *cols, F.posexplode("labels").alias("labelling", "cluster"))
+    means = long.groupBy("labelling", "cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in cols])
+    # One row per (labelling, cluster): at most the sum of the k values.
+    joined = long.join(F.broadcast(means), ["labelling", "cluster"])
+    d2 = sum(((F.col(c) - F.col(f"m_{c}")) ** 2 for c in cols), F.lit(0.0))
+    rows = joined.groupBy("labelling", "cluster").agg(
+        F.first("n").alias("n"), *[F.first(f"m_{c}").alias(f"m_{c}") for c in cols],
+        F.sum(d2).alias("wss"), F.avg(F.sqrt(d2)).alias("spread")).collect()
+    sil = {r.labelling: r.silhouette for r in silhouettes(labelled, labelled, len(ks), cols).collect()}
+    out = []
+    for t, k in enumerate(ks):
+        part = [r for r in rows if r.labelling == t]
+        n = sum(r.n for r in part)
+        kk = len(part)
+        means_arr = np.array([[r[f"m_{c}"] for c in cols] for r in part], dtype=float)
+        spread = np.array([r.spread for r in part], dtype=float)
+        sizes = np.array([r.n for r in part], dtype=float)
+        wss = float(sum(r.wss for r in part))
+        db = ch = None
+        if kk >= 2:
+            dist = np.sqrt(((means_arr[:, None, :] - means_arr[None, :, :]) ** 2).sum(axis=2))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                ratio = (spread[:, None] + spread[None, :]) / dist
+            np.fill_diagonal(ratio, -np.inf)
+            db = float(np.mean(np.max(ratio, axis=1)))
+            overall = (means_arr * sizes[:, None]).sum(axis=0) / n
+            between = float((sizes * ((means_arr - overall) ** 2).sum(axis=1)).sum())
+            ch = float((between / (kk - 1)) / (wss / (n - kk))) if n > kk and wss > 0 else None
+        score = sil.get(t) if 2 <= kk <= n - 1 else None
+        out.append((kk, wss, None if score is None else float(score), db, ch))
+    labelled.unpersist()
+    schema = "k int, inertia double, silhouette double, davies_bouldin double, calinski_harabasz double"
+    return features.sparkSession.createDataFrame(out, schema)

@@ -60,14 +60,14 @@ def silhouette_sampled(spark: SparkSession, folder: str, probes: int = 2000, see
 
 
 def k_sweep(spark: SparkSession, folder: str, k_range=K_RANGE, seed: int = SEED, n_init: int = 10) -> DataFrame:
-    """K-Means for each k: inertia and validity scores of the best of ``n_init`` starts."""
+    """K-Means for each k: inertia and validity scores of the best of ``n_init`` starts.
+
+    All k and all starts are fitted together; each clustering is then scored
+    with the cluster means as centroids.
+    """
     feats = rfm_features(spark, folder).cache()
-    out = None
-    for k in k_range:
-        labels, _ = clustering.kmeans_segments(feats, k, seed, n_init)
-        row = quality.cluster_quality(feats, labels, centers=None, silhouette="exact")
-        out = row if out is None else out.unionByName(row)
-    return out
+    fits = clustering.fit_kmeans_runs(feats, list(k_range), seed, n_init)
+    return quality.sweep_quality(feats, {k: fits[k][0] for k in k_range})
 
 
 def best_k(spark: SparkSession, folder: str) -> DataFrame:
