@@ -127,3 +127,24 @@ def test_assignment_ties_go_to_lower_cluster(spark):
     got = clustering.assign_clusters(feats, [[0, 0, 0], [1, 0, 0]], COLS).first()
     assert got.cluster == 0 and got.dist2 == pytest.approx(0.25)
     assert F is not None
+
+
+def test_joint_fits_are_local_optima_and_sweep_scores_match(spark):
+    rng = np.random.default_rng(21)
+    points = np.concatenate([c + rng.normal(scale=1.0, size=(80, 3))
+                             for c in ([0, 0, 0], [5, 1, 0], [0, 6, 2], [3, 3, 6])])
+    feats = _frame(spark, points).cache()
+    fits = clustering.fit_kmeans_runs(feats, [2, 3, 5], seed=42, n_init=4, cols=COLS)
+    for k, (centers, inertia) in fits.items():
+        labels = clustering.assign_clusters(feats, centers, COLS).orderBy("customer_id").toPandas()["cluster"].to_numpy()
+        assert len(set(labels)) == k
+        means = np.array([points[labels == c].mean(axis=0) for c in range(k)])
+        d = ((points[:, None] - means[None]) ** 2).sum(axis=2)
+        assert (d[np.arange(len(points)), labels] <= d.min(axis=1) + 1e-9).all()
+        assert inertia == pytest.approx(d[np.arange(len(points)), labels].sum(), rel=1e-9)
+    swept = {r.k: r for r in quality.sweep_quality(feats, {k: c for k, (c, _) in fits.items()}, COLS).collect()}
+    for k, (centers, _) in fits.items():
+        labels = clustering.assign_clusters(feats, centers, COLS)
+        single = quality.cluster_quality(feats, labels, cols=COLS).first()
+        for field in ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz"):
+            assert swept[k][field] == pytest.approx(single[field], rel=1e-9)
