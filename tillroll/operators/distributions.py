@@ -104,27 +104,26 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max, one row per statistic.
 
     Quartiles are exact (see ``exact_quantiles``); ``DataFrame.summary`` would
-    give approximate ones.
+    give approximate ones.  All columns are ranked in one distributed pass.
     """
-    parts = []
-    for c in columns:
-        base = df.agg(
-            F.count(c).cast(T.DoubleType()).alias("count"),
-            F.avg(F.col(c).cast(T.DoubleType())).alias("mean"),
-            F.stddev_samp(F.col(c).cast(T.DoubleType())).alias("std"),
-            F.min(F.col(c)).cast(T.DoubleType()).alias("min"),
-            F.max(F.col(c)).cast(T.DoubleType()).alias("max"),
-        )
-        quarts = quantile_columns(df, c, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-        one = base.crossJoin(quarts)
-        stack = ", ".join(f"'{s}', `{src}`" for s, src in zip(
-            DESCRIBE_STATS, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
-        parts.append(one.selectExpr(f"stack({len(DESCRIBE_STATS)}, {stack}) AS (stat, `{c}`)"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "stat")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast(T.DoubleType()).alias("v")) for c in columns
+    ])).alias("cv")).select("cv.column", "cv.v")
+    base = long.groupBy("column").agg(
+        F.count("v").cast(T.DoubleType()).alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    quarts = quantile_columns(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], ["column"])
+    stats = base.join(quarts, "column", "left")
+    sources = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+    stack = ", ".join(f"'{s}', `{src}`" for s, src in zip(DESCRIBE_STATS, sources))
+    tall = stats.selectExpr("column", f"stack({len(DESCRIBE_STATS)}, {stack}) AS (stat, value)")
+    wide = tall.groupBy("stat").pivot("column", list(columns)).agg(F.first("value"))
     order = F.array_position(F.array(*[F.lit(s) for s in DESCRIBE_STATS]), F.col("stat"))
-    return out.orderBy(order)
+    return wide.select("stat", *[F.col(c).cast(T.DoubleType()).alias(c) for c in columns]).orderBy(order)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], count_col: str = "count") -> DataFrame:

@@ -127,11 +127,15 @@ def run_stages(spark: SparkSession, folder: str, root: str, stage: str = "all",
     return spark.createDataFrame(report, "layer string, table_name string, rows bigint")
 
 
+# The tables later stages read from each stage (the bronze table is read by none).
+STAGE_OUTPUTS = {**STAGE_TABLES, "ingest": ("transactions_clean",)}
+
+
 def ensure_stages(spark: SparkSession, folder: str, upto: str) -> str:
     """Run any stage up to ``upto`` whose tables are missing; returns the layer root."""
     root = layer_root(spark, folder)
     for name in STAGES[: STAGES.index(upto) + 1]:
-        if not all(layers.table_exists(spark, root, t) for t in STAGE_TABLES[name]):
+        if not all(layers.table_exists(spark, root, t) for t in STAGE_OUTPUTS[name]):
             run_stage(spark, name, folder, root)
     return root
 
