@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import cluster_quality as quality
 from tillroll.operators import clustering
@@ -126,7 +125,6 @@ def test_assignment_ties_go_to_lower_cluster(spark):
     feats = _frame(spark, [(0.5, 0, 0)])
     got = clustering.assign_clusters(feats, [[0, 0, 0], [1, 0, 0]], COLS).first()
     assert got.cluster == 0 and got.dist2 == pytest.approx(0.25)
-    assert F is not None
 
 
 def test_joint_fits_are_local_optima_and_sweep_scores_match(spark):

@@ -143,3 +143,33 @@ def revenue_concentration(stats: DataFrame, top_fraction: float = 0.2) -> DataFr
                  .select(F.col("cum_share").alias("top_share")))
     return shared.crossJoin(F.broadcast(cut)).select(
         F.col("rank").cast(T.LongType()).alias("rank"), "customer_id", "revenue", "cum_share", "top_share")
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort buying again in each later month.
+
+    Customers are grouped by the month of their first purchase.  For every
+    cohort and every month offset from 0 to the last purchase month, the
+    number of cohort customers with a purchase in that month, zero-filled.
+    Customer-months are de-duplicated first, so a customer with many lines
+    adds one row per active month.
+    """
+    active = (purchases(lines).where(F.col("customer_id").isNotNull())
+              .select("customer_id", month_end().alias("month_end")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("month_end").alias("cohort_month"))
+    offsets = (active.join(first, "customer_id")
+               .select("cohort_month",
+                       F.months_between("month_end", "cohort_month").cast(T.IntegerType()).alias("month_offset")))
+    counts = offsets.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("_active"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).cast(T.LongType()).alias("cohort_size"))
+    last = active.agg(F.max("month_end").alias("_last"))
+    # One row per cohort month, each expanded to its months up to the last one.
+    spine = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_size",
+        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast(T.IntegerType())))
+         .alias("month_offset"))
+    joined = spine.join(counts, ["cohort_month", "month_offset"], "left")
+    customers = F.coalesce(F.col("_active"), F.lit(0)).cast(T.LongType())
+    return joined.select("cohort_month", F.col("month_offset").cast(T.IntegerType()).alias("month_offset"),
+                         "cohort_size", customers.alias("customers"),
+                         pct(customers, F.col("cohort_size")).alias("retention_pct"))

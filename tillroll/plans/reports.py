@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.constants import LINE_COLUMNS, SNAPSHOT
+from tillroll.constants import SNAPSHOT
 from tillroll.operators import cleaning, distributions, quality, rfm, sales, segments
 from tillroll.plans.inputs import clean_lines, raw_lines
 from tillroll.sources.tables import load_exclusions, read_invoice_lines, table_path
@@ -82,6 +82,10 @@ def monthly_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_return_rate(clean_lines(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.cohort_retention(clean_lines(spark, folder))
+
+
 def customer_purchase_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sales.customer_purchase_stats(clean_lines(spark, folder))
 

@@ -15,7 +15,7 @@ from tillroll.operators import cluster_quality as quality
 from tillroll.operators import clustering, features, rfm, segments
 from tillroll.plans.inputs import clean_lines
 
-# Four reference centroids in (f_recency, f_frequency, f_monetary) space:
+# Four fixed centroids in (f_recency, f_frequency, f_monetary) space:
 # recent-rare, lapsed-average, loyal-frequent and low-value profiles.
 FIXED_CENTROIDS = [
     [1.0, -1.0, 0.0],
