@@ -61,12 +61,12 @@ def test_streams_survive_restart_and_equal_batch(spark, odd):
     assert spark.read.schema(streams.SILVER_SCHEMA).parquet(silver).count() == expected.count()
 
     streams.monthly_revenue_stream(spark, silver, work, f"{work}/ckpt/monthly").awaitTermination()
-    monthly = layers.read_table(spark, work, "monthly_revenue").select("month_end", "revenue", "orders")
+    monthly = streams.read_state(spark, work, "monthly_revenue", ["month_end"]).select("month_end", "revenue", "orders")
     batch_monthly = sales.monthly_trends(expected).where(F.col("orders") > 0)
     assert_same_rows(rows_of(monthly.toPandas()), rows_of(batch_monthly.toPandas()))
 
     streams.customer_rfm_stream(spark, silver, work, f"{work}/ckpt/rfm").awaitTermination()
-    state = layers.read_table(spark, work, "customer_rfm_state").where(F.col("frequency") > 0)
+    state = streams.read_state(spark, work, "customer_rfm_state", ["customer_id"]).where(F.col("frequency") > 0)
     batch = rfm.customer_activity(expected).where(F.col("frequency") > 0).select(
         "customer_id", "last_purchase_ts", "frequency", "monetary")
     assert_same_rows(rows_of(state.select("customer_id", "last_purchase_ts", "frequency", "monetary").toPandas()),
@@ -128,3 +128,17 @@ def test_csv_report_round_trip_with_commas_and_quotes(spark):
     assert '"SET OF 3, ""RED"" CUPS"' in text
     back = layers.read_report(spark, root, "top").orderBy("rank").collect()
     assert back[0].description == 'SET OF 3, "RED" CUPS'
+
+
+def test_change_log_keeps_latest_value_per_key_and_compacts(spark):
+    root = tempfile.mkdtemp(prefix="changes-")
+    schema = "k long, v long"
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
+        layers.append_changes(spark.createDataFrame(rows, schema), root, "t", batch, ["k"], compact_every=3)
+    # A replayed batch writes the same values again.
+    layers.append_changes(spark.createDataFrame([(0, 60), (2, 62), (4, 64)], schema), root, "t", 6, ["k"],
+                          compact_every=3)
+    got = {r.k: r.v for r in layers.read_latest(spark, root, "t", ["k"]).collect()}
+    assert got == {0: 60, 1: 41, 2: 62, 3: 43, 4: 64, 5: 45}
+    assert os.path.isdir(f"{root}/t/snapshots")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.stages import layer_root
-from tillroll.sources import layers
 from tillroll.sources.tables import load_exclusions
 from tillroll.streaming import lines as streams
 
@@ -42,11 +41,12 @@ def stream_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_clean_stream(spark, folder)
     streams.monthly_revenue_stream(spark, paths["silver"], paths["gold"], paths["monthly_ckpt"]).awaitTermination()
-    return layers.read_table(spark, paths["gold"], "monthly_revenue").select("month_end", "revenue", "orders")
+    return streams.read_state(spark, paths["gold"], "monthly_revenue", ["month_end"]).select(
+        "month_end", "revenue", "orders")
 
 
 def stream_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_clean_stream(spark, folder)
     streams.customer_rfm_stream(spark, paths["silver"], paths["gold"], paths["rfm_ckpt"]).awaitTermination()
-    state = layers.read_table(spark, paths["gold"], "customer_rfm_state")
+    state = streams.read_state(spark, paths["gold"], "customer_rfm_state", ["customer_id"])
     return state.where(F.col("frequency") > 0).select("customer_id", "last_purchase_ts", "frequency", "monetary")

@@ -102,3 +102,63 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"report {name!r} has no complete version under {root}")
     return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+# --- keyed tables kept as a change log ------------------------------------------
+#
+# A streaming aggregate changes a few keys per micro-batch.  Rather than
+# rewriting the whole table each time, every batch appends the changed keys
+# (absolute values) as its own folder, and every ``compact_every`` batches a
+# snapshot of the latest row per key is written.  Readers take the newest
+# complete snapshot and the complete change folders after it.  A replayed
+# batch writes the same values again under the same batch number, which
+# changes nothing for readers.
+
+def _complete_dirs(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """(batch number, path) of complete ``b<batch>-<id>`` folders under base."""
+    fs, path = _hadoop_path(spark, base)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("b")):
+            continue
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            out.append((int(name[1:].split("-", 1)[0]), f"{base}/{name}"))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, root: str, name: str, keys: list[str]) -> DataFrame | None:
+    """Latest row per key of a change-log table, or None when nothing was written yet."""
+    base = table_dir(root, name)
+    snapshots = _complete_dirs(spark, f"{base}/snapshots")
+    upto = snapshots[-1][0] if snapshots else -1
+    paths = ([snapshots[-1][1]] if snapshots else []) + \
+            [p for b, p in _complete_dirs(spark, f"{base}/changes") if b > upto]
+    if not paths:
+        return None
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(*paths)
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def append_changes(df: DataFrame, root: str, name: str, batch_id: int, keys: list[str],
+                   compact_every: int = 50) -> None:
+    """Append one batch of changed rows; every ``compact_every`` batches also write a snapshot."""
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    base = table_dir(root, name)
+    tag = f"b{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    df.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(
+        f"{base}/changes/{tag}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        latest = read_latest(spark, root, name, keys)
+        if latest is not None:
+            latest.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(
+                f"{base}/snapshots/{tag}")

@@ -7,9 +7,9 @@ a Parquet silver folder through the exactly-once file sink.
 
 The gold streams read that silver folder as a stream.  Each keeps its
 aggregate in the checkpointed state store and emits only the keys a batch
-changed (update mode); a foreachBatch sink replaces those keys in a versioned
-table.  The values are absolute, so replaying a batch after a restart writes
-the same table again.
+changed (update mode); a foreachBatch sink appends them to a change-log table
+(see ``layers.append_changes``), so a batch costs what it changes.  The
+values are absolute, so replaying a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -60,19 +60,18 @@ def _silver_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
     return spark.readStream.schema(SILVER_SCHEMA).parquet(silver_dir)
 
 
-def _upsert_sink(root: str, name: str, keys: Sequence[str]):
-    """foreachBatch function replacing the changed keys of a versioned table."""
+def _change_sink(root: str, name: str, keys: Sequence[str]):
+    """foreachBatch function appending the changed keys of a batch to a change-log table."""
     def sink(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        current = layers.read_table(spark, root, name, optional=True)
-        if current is None:
-            merged = changed
-        else:
-            merged = current.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
-        layers.write_table(merged, root, name)
+        layers.append_changes(changed, root, name, batch_id, list(keys))
     return sink
 
 
+def read_state(spark: SparkSession, root: str, table: str, keys: Sequence[str]) -> DataFrame | None:
+    """Current rows of a streamed aggregate: the latest value written for each key."""
+    return layers.read_latest(spark, root, table, list(keys))
+
+
 def monthly_revenue_stream(spark: SparkSession, silver_dir: str, root: str, checkpoint_dir: str,
                            table: str = "monthly_revenue", available_now: bool = True) -> StreamingQuery:
     """Keep purchase revenue and distinct orders per month up to date from the silver stream.
@@ -90,7 +89,7 @@ def monthly_revenue_stream(spark: SparkSession, silver_dir: str, root: str, chec
                  .agg(F.sum("revenue").cast(T.DecimalType(38, 3)).alias("revenue"),
                       F.sum("orders").cast(T.LongType()).alias("orders")))
     writer = (per_month.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_upsert_sink(root, table, ["month_end"])))
+              .foreachBatch(_change_sink(root, table, ["month_end"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -117,6 +116,6 @@ def customer_rfm_stream(spark: SparkSession, silver_dir: str, root: str, checkpo
                          F.sum("frequency").cast(T.LongType()).alias("frequency"),
                          F.sum("monetary").cast(T.DecimalType(38, 3)).alias("monetary")))
     writer = (per_customer.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_upsert_sink(root, table, ["customer_id"])))
+              .foreachBatch(_change_sink(root, table, ["customer_id"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
