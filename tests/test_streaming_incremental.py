@@ -80,12 +80,12 @@ def test_merges_are_idempotent_and_equal_full_cleaning(spark, odd):
     first = raw.where(F.col("sheet") == "Year 2021-2022")
     second = raw.where(F.col("sheet") == "Year 2022-2023")
     incremental.merge_into_silver(spark, first, patterns, root)
-    after_first = layers.read_table(spark, root, "transactions_clean").count()
-    incremental.merge_into_silver(spark, first, patterns, root)
-    assert layers.read_table(spark, root, "transactions_clean").count() == after_first
-    incremental.merge_into_silver(spark, second, patterns, root)
+    after_first = incremental.read_silver(spark, root).count()
+    assert incremental.merge_into_silver(spark, first, patterns, root).count() == 0
+    assert incremental.read_silver(spark, root).count() == after_first
     incremental.merge_into_silver(spark, second, patterns, root)
-    got = layers.read_table(spark, root, "transactions_clean")
+    assert incremental.merge_into_silver(spark, second, patterns, root).count() == 0
+    got = incremental.read_silver(spark, root)
     assert_same_rows(rows_of(got.select(*LINE_COLUMNS, "revenue").toPandas()), rows_of(expected.toPandas()))
 
 
@@ -94,11 +94,11 @@ def test_rfm_upsert_touches_only_new_customers(spark, odd):
     root = tempfile.mkdtemp(prefix="upsert-")
     raw = read_invoice_lines(spark, f"{odd}/invoice_lines.parquet")
     incremental.merge_into_silver(spark, raw.where(F.col("sheet") == "Year 2021-2022"), patterns, root)
-    silver1 = layers.read_table(spark, root, "transactions_clean")
+    silver1 = incremental.read_silver(spark, root)
     before = rfm.compute_rfm(silver1).toPandas()
     added = incremental.merge_into_silver(spark, raw.where(F.col("sheet") == "Year 2022-2023"), patterns, root)
     touched = {r.customer_id for r in added.select("customer_id").distinct().collect()}
-    silver = layers.read_table(spark, root, "transactions_clean")
+    silver = incremental.read_silver(spark, root)
     upserted = incremental.upsert_rfm(spark, spark.createDataFrame(before, rfm.compute_rfm(silver1).schema),
                                       silver, added).toPandas()
     assert_same_rows(rows_of(upserted), rows_of(rfm.compute_rfm(expected).toPandas()))

@@ -2,10 +2,12 @@
 
 New raw lines arrive in batches (here, one workbook sheet at a time).  A merge
 cleans the batch, keeps only lines the silver table does not hold yet (an
-anti-join on all eight line columns, nulls equal) and writes the union as a
-new silver version, so the table always equals cleaning the whole history and
-merging a batch twice changes nothing.  The RFM upsert recomputes only the
-customers that the new lines touch.
+anti-join on all eight line columns, nulls equal) and appends them as one new
+segment of the silver table, so the table always equals cleaning the whole
+history, merging a batch twice changes nothing, and a merge writes only what
+it adds.  The RFM upsert recomputes only the customers the new lines touch
+and appends their new rows to a keyed change log; customers never leave the
+table, because a customer with a purchase keeps it.
 """
 
 from __future__ import annotations
@@ -43,22 +45,29 @@ def new_clean_lines(batch: DataFrame, silver: DataFrame | None, patterns: Sequen
 
 def merge_into_silver(spark: SparkSession, batch: DataFrame, patterns: Sequence[str], root: str,
                       table: str = "transactions_clean", country: str = HOME_COUNTRY) -> DataFrame:
-    """Merge one raw batch into a silver table; returns the lines it added."""
-    silver = layers.read_table(spark, root, table, optional=True)
+    """Merge one raw batch into an append-only silver table; returns the lines it added."""
+    silver = layers.read_segments(spark, root, table)
     added = new_clean_lines(batch, silver, patterns, country)
-    merged = added if silver is None else silver.unionByName(added)
-    layers.write_table(merged, root, table)
-    current = layers.read_table(spark, root, table)
-    return current if silver is None else _null_safe_anti(current, silver, LINE_COLUMNS)
+    path = layers.append_segment(added, root, table)
+    return spark.read.parquet(path)
+
+
+def read_silver(spark: SparkSession, root: str, table: str = "transactions_clean") -> DataFrame:
+    return layers.read_segments(spark, root, table)
+
+
+def recompute_touched(silver: DataFrame, added: DataFrame, snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Fresh RFM rows for the customers that newly added silver lines touch."""
+    touched = added.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return compute_rfm(silver.join(touched, "customer_id", "left_semi"), snapshot).select(*RFM_COLUMNS)
 
 
 def upsert_rfm(spark: SparkSession, rfm_table: DataFrame, silver: DataFrame, added: DataFrame,
                snapshot: _dt.date = SNAPSHOT) -> DataFrame:
     """RFM table after new silver lines: touched customers recomputed, others kept as they are."""
-    touched = added.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    recomputed = compute_rfm(silver.join(touched, "customer_id", "left_semi"), snapshot)
-    kept = rfm_table.join(touched, "customer_id", "left_anti")
-    return kept.select(*RFM_COLUMNS).unionByName(recomputed.select(*RFM_COLUMNS))
+    recomputed = recompute_touched(silver, added, snapshot)
+    kept = rfm_table.join(recomputed.select("customer_id"), "customer_id", "left_anti")
+    return kept.select(*RFM_COLUMNS).unionByName(recomputed)
 
 
 def _sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
@@ -72,7 +81,7 @@ def merge_silver_batches(spark: SparkSession, folder: str, sheets: Sequence[str]
     patterns = load_exclusions(spark, folder)
     for sheet in sheets:
         merge_into_silver(spark, _sheet(spark, folder, sheet), patterns, root)
-    return layers.read_table(spark, root, "transactions_clean")
+    return read_silver(spark, root)
 
 
 def upsert_rfm_table(spark: SparkSession, folder: str, sheets: Sequence[str] = SHEETS,
@@ -81,12 +90,9 @@ def upsert_rfm_table(spark: SparkSession, folder: str, sheets: Sequence[str] = S
     root = f"{layer_root(spark, folder)}/incremental/{_dt.datetime.now():%Y%m%dT%H%M%S%f}"
     patterns = load_exclusions(spark, folder)
     merge_into_silver(spark, _sheet(spark, folder, sheets[0]), patterns, root)
-    silver = layers.read_table(spark, root, "transactions_clean")
-    layers.write_table(compute_rfm(silver, snapshot), root, "rfm_table")
-    for sheet in sheets[1:]:
-        added = merge_into_silver(spark, _sheet(spark, folder, sheet), patterns, root).cache()
-        silver = layers.read_table(spark, root, "transactions_clean")
-        current = layers.read_table(spark, root, "rfm_table")
-        layers.write_table(upsert_rfm(spark, current, silver, added, snapshot), root, "rfm_table")
-        added.unpersist()
-    return layers.read_table(spark, root, "rfm_table")
+    layers.append_changes(compute_rfm(read_silver(spark, root), snapshot), root, "rfm_table", 0, ["customer_id"])
+    for batch, sheet in enumerate(sheets[1:], start=1):
+        added = merge_into_silver(spark, _sheet(spark, folder, sheet), patterns, root)
+        changed = recompute_touched(read_silver(spark, root), added, snapshot)
+        layers.append_changes(changed, root, "rfm_table", batch, ["customer_id"])
+    return layers.read_latest(spark, root, "rfm_table", ["customer_id"]).select(*RFM_COLUMNS)

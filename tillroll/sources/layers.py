@@ -162,3 +162,25 @@ def append_changes(df: DataFrame, root: str, name: str, batch_id: int, keys: lis
         if latest is not None:
             latest.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(
                 f"{base}/snapshots/{tag}")
+
+
+# --- append-only row sets ---------------------------------------------------------
+
+def append_segment(df: DataFrame, root: str, name: str) -> str:
+    """Add rows to an append-only table as one new segment folder; returns its path.
+
+    The segment becomes visible atomically when Spark's job commit marks it
+    complete, so readers see the table before or after the append, never in
+    between.
+    """
+    path = f"{table_dir(root, name)}/segments/b{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_segments(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """All complete segments of an append-only table (None, or empty with ``schema``, when there are none)."""
+    paths = [p for _, p in _complete_dirs(spark, f"{table_dir(root, name)}/segments")]
+    if not paths:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.parquet(*paths)
