@@ -20,7 +20,9 @@ def basket_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    return baskets.frequent_itemsets(build_baskets(spark, folder), min_support)
+    """Frequent itemsets, most frequent first (ties by their text form)."""
+    sets = baskets.frequent_itemsets(build_baskets(spark, folder), min_support)
+    return sets.orderBy(F.col("freq").desc(), F.col("itemset").asc())
 
 
 def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
