@@ -43,15 +43,15 @@ def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) ->
 def layer_root(spark: SparkSession, folder: str) -> str:
     """Where the layers built from a data folder live.
 
-    ``tillroll.layers.root`` in the session configuration names it directly;
-    otherwise it is a place inside the shared checkpoint folder, keyed by the
-    folder and the signature of its input files.
+    Under ``tillroll.layers.root`` when the session configuration names it,
+    otherwise inside the shared checkpoint folder; in both cases keyed by the
+    folder and the signature of its input files, so changed inputs get fresh
+    layers.
     """
     configured = spark.conf.get("tillroll.layers.root", None)
-    if configured:
-        return configured.rstrip("/")
+    base = configured.rstrip("/") if configured else f"{shared_dir(spark).rstrip('/')}/tillroll-layers"
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/tillroll-layers/{key}-{source_signature(spark, folder)}"
+    return f"{base}/{key}-{source_signature(spark, folder)}"
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
