@@ -59,3 +59,20 @@ def test_basket_rules(spark):
     _, rules = baskets.mine_rules(basket_table, min_support=0.5, min_confidence=0.3, min_lift=1.0)
     got = sorted((r.antecedent, r.consequent, r.support, r.confidence, r.lift) for r in rules.collect())
     assert got == [(["MUG"], ["TEA"], 0.5, 1.0, 2.0), (["TEA"], ["MUG"], 0.5, 1.0, 2.0)]
+
+
+def test_named_steps_compose_to_the_silver_table(spark):
+    from tillroll.constants import LINE_COLUMNS
+    from tillroll.sources.tables import union_sheets
+
+    raw = hand_lines(spark)
+    first, rest = raw.where("invoice < '105'"), raw.where("invoice >= '105'")
+    doubled = union_sheets(first, rest)
+    assert doubled.count() == raw.count()
+    steps = cleaning.normalize_lines(raw.select(*LINE_COLUMNS))
+    steps = cleaning.drop_anonymous(steps)
+    steps = cleaning.keep_priced(steps)
+    steps = cleaning.exclude_stock_codes(steps, PATTERNS)
+    steps = cleaning.filter_country(steps, COUNTRY)
+    steps = cleaning.add_revenue(cleaning.dedupe_lines(steps))
+    assert sorted(steps.collect()) == sorted(_clean(spark).collect())

@@ -78,6 +78,34 @@ def with_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", revenue())
 
 
+add_revenue = with_revenue
+
+
+def drop_anonymous(lines: DataFrame) -> DataFrame:
+    """Drop lines without a customer."""
+    return lines.where(F.col("customer_id").isNotNull())
+
+
+def keep_priced(lines: DataFrame) -> DataFrame:
+    """Keep lines with a positive price; quantity is not filtered."""
+    return lines.where(F.col("price") > 0)
+
+
+def exclude_stock_codes(lines: DataFrame, patterns: Sequence[str] = DEFAULT_EXCLUDED_CODES) -> DataFrame:
+    """Drop lines whose stock code matches an exclusion pattern; null codes stay."""
+    return lines.where(~excluded_code("stock_code", patterns))
+
+
+def filter_country(lines: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+    """Keep lines of one country, compared exactly (case and spaces matter)."""
+    return lines.where(F.col("country") == F.lit(country))
+
+
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct line over the eight line columns, nulls equal."""
+    return lines.dropDuplicates(list(LINE_COLUMNS))
+
+
 def clean_transactions(lines: DataFrame, patterns: Sequence[str] = DEFAULT_EXCLUDED_CODES,
                        country: str | None = HOME_COUNTRY,
                        drop_missing_customer: bool = True) -> DataFrame:

@@ -77,6 +77,14 @@ def conform_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def union_sheets(*sheets: DataFrame) -> DataFrame:
+    """Stack same-schema sheets, keeping every line (UNION ALL by column name)."""
+    out = sheets[0]
+    for sheet in sheets[1:]:
+        out = out.unionByName(sheet)
+    return out
+
+
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed raw lines (bronze content) of the ``invoice_lines`` table in ``folder``."""
     return conform_lines(read_invoice_lines(spark, table_path(folder, "invoice_lines")))
