@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.constants import CHOSEN_K, K_RANGE, SEED
 from tillroll.operators import cluster_quality as quality
 from tillroll.operators import clustering, features, rfm, segments
-from tillroll.plans.inputs import clean_lines
+from tillroll.plans.inputs import clean_lines, layer_root
+from tillroll.sources import layers
 
 # Four fixed centroids in (f_recency, f_frequency, f_monetary) space:
 # recent-rare, lapsed-average, loyal-frequent and low-value profiles.
@@ -63,16 +64,23 @@ def k_sweep(spark: SparkSession, folder: str, k_range=K_RANGE, seed: int = SEED,
     """K-Means for each k: inertia and validity scores of the best of ``n_init`` starts.
 
     All k and all starts are fitted together; each clustering is then scored
-    with the cluster means as centroids.
+    with the cluster means as centroids.  The metrics are also stored as the
+    gold table ``k_metrics`` of the folder's layers.
     """
     feats = rfm_features(spark, folder).cache()
     fits = clustering.fit_kmeans_runs(feats, list(k_range), seed, n_init)
-    return quality.sweep_quality(feats, {k: fits[k][0] for k in k_range})
+    metrics = quality.sweep_quality(feats, {k: fits[k][0] for k in k_range})
+    root = layer_root(spark, folder)
+    layers.write_table(metrics, root, "k_metrics")
+    return layers.read_table(spark, root, "k_metrics")
 
 
 def best_k(spark: SparkSession, folder: str) -> DataFrame:
-    """The k with the highest silhouette in the sweep, ties to the smaller k."""
-    sweep = k_sweep(spark, folder)
+    """The k with the highest silhouette in the stored sweep (run first if missing), ties to the smaller k."""
+    root = layer_root(spark, folder)
+    sweep = layers.read_table(spark, root, "k_metrics", optional=True)
+    if sweep is None:
+        sweep = k_sweep(spark, folder)
     return sweep.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc()).limit(1).select("k", "silhouette")
 
 
