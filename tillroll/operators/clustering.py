@@ -12,6 +12,7 @@ MLlib.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -170,7 +171,8 @@ def _lloyd_step(points: DataFrame, centers: dict[int, Centers], previous: dict[i
 
 
 def fit_kmeans_runs(features: DataFrame, ks: Sequence[int], seed: int = SEED, n_init: int = 10,
-                    max_iter: int = 300, cols: Sequence[str] = FEATURES) -> dict[int, tuple[Centers, float]]:
+                    max_iter: int = 300, cols: Sequence[str] = FEATURES,
+                    rows_per_partition: int = 100_000) -> dict[int, tuple[Centers, float]]:
     """Best of ``n_init`` k-means++ starts for every k in ``ks``, all runs advanced together.
 
     Each Lloyd iteration is one pass over the customers for every run still
@@ -183,7 +185,13 @@ def fit_kmeans_runs(features: DataFrame, ks: Sequence[int], seed: int = SEED, n_
     """
     if len(cols) != 3:
         raise ValueError("K-Means features are the three RFM dimensions")
-    points = features.select("customer_id", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # About one partition per ``rows_per_partition`` customers: every
+    # iteration is a job, so a small table in many partitions would spend its
+    # time scheduling tasks, while a large one keeps every executor busy.
+    n = features.count()
+    points = (features.select("customer_id", *cols)
+              .repartition(max(1, math.ceil(n / rows_per_partition)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         runs = [(i * n_init + j, k, seed + j) for i, k in enumerate(ks) for j in range(n_init)]
         centers = _seed_centers(points, runs, cols)

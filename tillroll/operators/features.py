@@ -38,13 +38,20 @@ def standard_scale(df: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataF
 
 
 def robust_scale(df: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
-    """(x - median) / (q75 - q25) per column (a zero range counts as 1), exact quartiles."""
-    stats = None
-    for c in cols:
-        q = quantile_columns(df, c, [0.25, 0.5, 0.75], ["_q1", "_q2", "_q3"])
-        q = q.select(F.col("_q2").alias(f"{c}_center"),
-                     F.when(F.col("_q3") - F.col("_q1") > 0, F.col("_q3") - F.col("_q1")).otherwise(F.lit(1.0)).alias(f"{c}_scale"))
-        stats = q if stats is None else stats.crossJoin(q)
+    """(x - median) / (q75 - q25) per column (a zero range counts as 1), exact quartiles.
+
+    The columns are unpivoted and ranked in one distributed pass.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast(T.DoubleType()).alias("v")) for c in cols
+    ])).alias("cv")).select("cv.column", "cv.v")
+    q = quantile_columns(long, "v", [0.25, 0.5, 0.75], ["_q1", "_q2", "_q3"], ["column"])
+    spread = F.col("_q3") - F.col("_q1")
+    stats = q.agg(
+        *[F.max(F.when(F.col("column") == c, F.col("_q2"))).alias(f"{c}_center") for c in cols],
+        *[F.max(F.when(F.col("column") == c, F.when(spread > 0, spread).otherwise(F.lit(1.0))))
+          .alias(f"{c}_scale") for c in cols],
+    )
     return _apply(df, stats, cols), stats
 
 
