@@ -53,6 +53,7 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, patterns: Sequence[
 
 
 def read_silver(spark: SparkSession, root: str, table: str = "transactions_clean") -> DataFrame:
+    """All merged silver lines under ``root``."""
     return layers.read_segments(spark, root, table)
 
 

@@ -60,6 +60,7 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_table_name(country: str | None) -> str:
+    """Name of the silver table for one country, or for all countries."""
     if country == HOME_COUNTRY:
         return "transactions_clean"
     if country is None:

@@ -12,10 +12,12 @@ from tillroll.plans.inputs import clean_lines
 
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """One basket of sorted distinct products per purchase invoice."""
     return baskets.build_baskets(clean_lines(spark, folder))
 
 
 def basket_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket count, single-item baskets and basket-size statistics."""
     return baskets.basket_stats(build_baskets(spark, folder))
 
 
@@ -32,14 +34,17 @@ def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty strongest association rules, with readable labels."""
     return baskets.top_rules(basket_rules(spark, folder), 20)
 
 
 def filter_rules(spark: SparkSession, folder: str, min_lift: float = 1.5) -> DataFrame:
+    """Rules at or above a stricter lift, strongest first."""
     return baskets.filter_rules(basket_rules(spark, folder), min_lift)
 
 
 def rule_kpis(spark: SparkSession, folder: str, min_lift: float = 1.5) -> DataFrame:
+    """Number of rules and the highest lift and confidence after the lift filter."""
     return baskets.rule_kpis(filter_rules(spark, folder, min_lift))
 
 

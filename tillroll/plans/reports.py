@@ -20,34 +20,42 @@ from tillroll.sources.tables import load_exclusions, read_invoice_lines, table_p
 # --- raw-line quality ------------------------------------------------------
 
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, time range and exact distinct invoices, codes, customers and countries of the raw lines."""
     return quality.dataset_overview(raw_lines(spark, folder))
 
 
 def approx_dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw-line profile with HyperLogLog distinct counts (about 1% error) for very large inputs."""
     return quality.dataset_overview(raw_lines(spark, folder), approximate=True)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count and percentage of each raw line column."""
     return quality.null_profile(raw_lines(spark, folder))
 
 
 def invalid_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines with non-positive quantity, non-positive price, or a return invoice."""
     return quality.invalid_line_counts(raw_lines(spark, folder))
 
 
 def country_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten countries with the most net revenue, with line counts and revenue share."""
     return quality.country_distribution(raw_lines(spark, folder))
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each cleaning step, from raw lines to distinct clean lines."""
     return cleaning.cleaning_funnel(raw_lines(spark, folder), load_exclusions(spark, folder))
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver table: distinct clean home-country lines with revenue."""
     return clean_lines(spark, folder)
 
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that break the ingest schema, with the first rule each breaks."""
     raw = read_invoice_lines(spark, table_path(folder, "invoice_lines"))
     return cleaning.quarantine_invalid_lines(raw)
 
@@ -55,64 +63,79 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- sales -------------------------------------------------------------------
 
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase revenue and distinct orders per month, empty months filled with zero."""
     return sales.monthly_trends(clean_lines(spark, folder))
 
 
 def revenue_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase revenue per month number, pooled over years."""
     return sales.revenue_by_month_of_year(clean_lines(spark, folder))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase revenue per weekday, Monday first, always seven rows."""
     return sales.revenue_by_weekday(clean_lines(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products with the most purchase revenue."""
     return sales.top_products(clean_lines(spark, folder), "revenue", 20)
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products with the most units purchased."""
     return sales.top_products(clean_lines(spark, folder), "quantity", 20, out="units")
 
 
 def returns_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase and return lines and value, with return rates by lines and by value."""
     return sales.returns_summary(clean_lines(spark, folder))
 
 
 def monthly_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned value as a percentage of purchase revenue, month by month."""
     return sales.monthly_return_rate(clean_lines(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-purchase month cohort buying in each later month."""
     return sales.cohort_retention(clean_lines(spark, folder))
 
 
 def customer_purchase_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct purchase invoices and gross purchase revenue per customer."""
     return sales.customer_purchase_stats(clean_lines(spark, folder))
 
 
 def invoice_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stock codes and total units per purchase invoice."""
     return sales.invoice_sizes(clean_lines(spark, folder))
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative revenue share over customers ranked best first, and the top fifth's share."""
     return sales.revenue_concentration(sales.customer_purchase_stats(clean_lines(spark, folder)))
 
 
 def describe_invoice_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of invoice sizes."""
     return distributions.describe_numeric(sales.invoice_sizes(clean_lines(spark, folder)), ["lines", "items"])
 
 
 def frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per equal-width bin of purchase invoices, 50 bins."""
     stats = sales.customer_purchase_stats(clean_lines(spark, folder))
     return distributions.equal_width_histogram(stats, "invoices", 50, count_col="customers")
 
 
 def monetary_log_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per log-spaced bin of gross purchase revenue, 1 to one million."""
     stats = sales.customer_purchase_stats(clean_lines(spark, folder))
     return distributions.log_histogram(stats, "revenue", 49, 6.0, count_col="customers")
 
 
 def basket_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase invoices per equal-width bin of distinct products, clipped at 100."""
     sizes = sales.invoice_sizes(clean_lines(spark, folder))
     return distributions.equal_width_histogram(sizes, "lines", 50, count_col="invoices", clip_max=100)
 
@@ -120,27 +143,33 @@ def basket_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 # --- RFM -----------------------------------------------------------------------
 
 def compute_rfm(spark: SparkSession, folder: str, snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Recency, frequency and net monetary value per customer at the snapshot."""
     return rfm.compute_rfm(clean_lines(spark, folder), snapshot)
 
 
 def score_quintiles(spark: SparkSession, folder: str, snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Equal-count R, F and M scores 1 to 5 per customer, and their three-digit code."""
     return rfm.score_quintiles(rfm.compute_rfm(clean_lines(spark, folder), snapshot))
 
 
 def rule_segments(spark: SparkSession, folder: str, snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Scored customers with their rule-based RFM segment."""
     return rfm.rule_segments(clean_lines(spark, folder), snapshot)
 
 
 def rule_segment_summary(spark: SparkSession, folder: str, snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Customers, means, median and revenue shares per rule segment."""
     return segments.segment_summary(rfm.rule_segments(clean_lines(spark, folder), snapshot), "segment")
 
 
 def score_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per value of each score and per rule segment."""
     scored = rfm.rule_segments(clean_lines(spark, folder))
     return distributions.value_counts(scored, ["r_score", "f_score", "m_score", "segment"], count_col="customers")
 
 
 def rfm_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per equal-width bin of recency, frequency and monetary, 60 bins each."""
     table = rfm.compute_rfm(clean_lines(spark, folder))
     long = table.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in segments.METRICS
@@ -176,7 +205,8 @@ def segment_migration(spark: SparkSession, folder: str, before: _dt.date = _dt.d
                       after: _dt.date = SNAPSHOT) -> DataFrame:
     """Customers per (segment a year earlier, segment now); 'New' when absent earlier."""
     lines = clean_lines(spark, folder)
-    earlier = rfm.rule_segments(lines.where(F.col("invoice_ts") < F.lit(_dt.datetime(before.year, before.month, before.day)).cast("timestamp_ntz")), before)
+    cutoff = F.lit(_dt.datetime(before.year, before.month, before.day)).cast("timestamp_ntz")
+    earlier = rfm.rule_segments(lines.where(F.col("invoice_ts") < cutoff), before)
     now = rfm.rule_segments(lines, after)
     moved = now.select("customer_id", F.col("segment").alias("segment_after")).join(
         earlier.select("customer_id", F.col("segment").alias("segment_before")), "customer_id", "left")

@@ -31,16 +31,19 @@ def _rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed-log, standard-scaled R, F and M per customer."""
     scaled, _ = features.prepare_features(_rfm(spark, folder), scaler="standard")
     return scaled.select("customer_id", *features.FEATURES)
 
 
 def rfm_features_robust(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed-log R, F and M scaled by median and interquartile range."""
     scaled, _ = features.prepare_features(_rfm(spark, folder), scaler="robust")
     return scaled.select("customer_id", *features.FEATURES)
 
 
 def assign_fixed_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest fixed centroid and squared distance per customer."""
     return clustering.assign_clusters(rfm_features(spark, folder), FIXED_CENTROIDS)
 
 
@@ -55,6 +58,7 @@ def cluster_quality_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silhouette_sampled(spark: SparkSession, folder: str, probes: int = 2000, seed: int = 0) -> DataFrame:
+    """Silhouette of the fixed-centroid clustering estimated from hash-chosen probe customers."""
     feats = rfm_features(spark, folder).cache()
     labels = clustering.assign_clusters(feats, FIXED_CENTROIDS)
     return quality.silhouette_sampled(feats, labels, probes, seed)
@@ -100,16 +104,19 @@ def kmeans_segments(rfm_table: DataFrame, scaler: str = "standard", k: int = CHO
 
 
 def kmeans_robust_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-Means (k 4) segments on robust-scaled features, named by value tier."""
     return kmeans_segments(_rfm(spark, folder), scaler="robust").select("customer_id", "cluster", "cluster_label")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and mean R, F, M per fixed-centroid cluster."""
     table = _rfm(spark, folder)
     labels = clustering.assign_clusters(features.prepare_features(table)[0], FIXED_CENTROIDS)
     return clustering.cluster_profile(table, labels)
 
 
 def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Value score, rank and tier name per fixed-centroid cluster."""
     return clustering.label_clusters(cluster_profile(spark, folder))
 
 
@@ -121,10 +128,12 @@ def segments_fixed(lines: DataFrame) -> DataFrame:
 
 
 def customer_segments_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM values, fixed-centroid cluster and tier label per customer."""
     return segments_fixed(clean_lines(spark, folder))
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Two principal components per customer with explained-variance ratios."""
     return clustering.pca_projection(rfm_features(spark, folder))
 
 
@@ -136,38 +145,47 @@ def view_of(lines: DataFrame) -> DataFrame:
 
 
 def customer_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments joined to RFM scores and rule segment."""
     return view_of(clean_lines(spark, folder))
 
 
 def order_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment labels present, in value-tier order."""
     return segments.order_segments(customer_view(spark, folder), "cluster_label")
 
 
 def segment_summary_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, means, median and revenue shares per fixed-centroid label."""
     return segments.segment_summary(customer_segments_fixed(spark, folder), "cluster_label")
 
 
 def segment_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer and revenue shares per label, in long form."""
     return segments.segment_shares(segment_summary_fixed(spark, folder), "cluster_label")
 
 
 def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of R, F, M per label."""
     return segments.segment_box_stats(customer_view(spark, folder), "cluster_label")
 
 
 def segment_score_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean R, F and M scores per label."""
     return segments.segment_score_means(customer_view(spark, folder), "cluster_label")
 
 
 def segment_z_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Label means of R, F, M and their z-scores across labels."""
     return segments.segment_z_profile(customer_view(spark, folder), "cluster_label")
 
 
 def segment_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per label and rule segment, zero-filled, with row percentages."""
     return segments.segment_crosstab(customer_view(spark, folder), "cluster_label", "segment")
 
 
 def top_products_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten products by purchase revenue within each label."""
     lines = clean_lines(spark, folder)
     return segments.top_products_per_segment(lines, view_of(lines), "cluster_label", 10)
 
@@ -179,9 +197,11 @@ def top_products_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_drilldown(spark: SparkSession, folder: str, chosen: str = "Champions") -> DataFrame:
+    """One label's KPIs, customers by monetary and top fifteen products, as one long table."""
     lines = clean_lines(spark, folder)
     return segments.segment_drilldown(lines, view_of(lines), chosen, "cluster_label", 15)
 
 
 def segment_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per equal-width bin of R, F, M within each label, 40 bins."""
     return segments.segment_histograms(customer_view(spark, folder), "cluster_label", 40)

@@ -85,6 +85,7 @@ def summarize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stage(spark: SparkSession, name: str, folder: str, root: str) -> None:
+    """Run one named stage over a folder, writing under ``root``."""
     if name == "ingest":
         raw = read_invoice_lines(spark, table_path(folder, "invoice_lines"))
         ingest(spark, raw, load_exclusions(spark, folder), root)
@@ -143,36 +144,42 @@ def ensure_stages(spark: SparkSession, folder: str, upto: str) -> str:
 # --- jobs over a data folder -------------------------------------------------------
 
 def ingest_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze and silver for a folder and return the silver lines."""
     root = layer_root(spark, folder)
     run_stage(spark, "ingest", folder, root)
     return layers.read_table(spark, root, "transactions_clean")
 
 
 def rfm_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the silver customers and write the RFM table (silver built first if missing)."""
     root = ensure_stages(spark, folder, "ingest")
     run_stage(spark, "rfm", folder, root)
     return layers.read_table(spark, root, "rfm_table")
 
 
 def segment_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the RFM table with K-Means and write customer segments."""
     root = ensure_stages(spark, folder, "rfm")
     run_stage(spark, "segment", folder, root)
     return layers.read_table(spark, root, "customer_segments")
 
 
 def basket_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine rules from the silver baskets and write the rules table."""
     root = ensure_stages(spark, folder, "ingest")
     run_stage(spark, "basket", folder, root)
     return layers.read_table(spark, root, "basket_rules")
 
 
 def segment_summary_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the K-Means segments and write the segment summary."""
     root = ensure_stages(spark, folder, "segment")
     run_stage(spark, "summary", folder, root)
     return layers.read_table(spark, root, "segment_summary")
 
 
 def run_all_stages(spark: SparkSession, folder: str, stage: str = "all") -> DataFrame:
+    """Run every stage, or one named stage, and report the tables written."""
     return run_stages(spark, folder, layer_root(spark, folder), stage)
 
 

@@ -26,6 +26,7 @@ def _paths(root: str) -> dict[str, str]:
 
 
 def run_clean_stream(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Bring the streamed silver table of a folder up to date; returns the stream paths."""
     paths = _paths(layer_root(spark, folder))
     query = streams.clean_line_stream(spark, folder, paths["silver"], paths["silver_ckpt"],
                                       load_exclusions(spark, folder), file_glob="invoice_lines.parquet")
@@ -34,11 +35,13 @@ def run_clean_stream(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def stream_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the raw-to-silver stream over a folder and return the silver lines."""
     paths = run_clean_stream(spark, folder)
     return spark.read.schema(streams.SILVER_SCHEMA).parquet(paths["silver"])
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the monthly revenue stream on the streamed silver lines and return its rows."""
     paths = run_clean_stream(spark, folder)
     streams.monthly_revenue_stream(spark, paths["silver"], paths["gold"], paths["monthly_ckpt"]).awaitTermination()
     return streams.read_state(spark, paths["gold"], "monthly_revenue", ["month_end"]).select(
@@ -46,6 +49,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the customer RFM stream on the streamed silver lines and return customers with a purchase."""
     paths = run_clean_stream(spark, folder)
     streams.customer_rfm_stream(spark, paths["silver"], paths["gold"], paths["rfm_ckpt"]).awaitTermination()
     state = streams.read_state(spark, paths["gold"], "customer_rfm_state", ["customer_id"])
