@@ -178,9 +178,10 @@ def segment_summary_stage(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read_table(spark, root, "segment_summary")
 
 
-def run_all_stages(spark: SparkSession, folder: str, stage: str = "all") -> DataFrame:
-    """Run every stage, or one named stage, and report the tables written."""
-    return run_stages(spark, folder, layer_root(spark, folder), stage)
+def run_all_stages(spark: SparkSession, folder: str, stage: str = "all", start_from: str | None = None) -> DataFrame:
+    """Run every stage (optionally from ``start_from`` on, after a stop), or one named stage,
+    and report the tables written."""
+    return run_stages(spark, folder, layer_root(spark, folder), stage, start_from)
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
