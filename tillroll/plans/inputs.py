@@ -74,5 +74,5 @@ def clean_lines(spark: SparkSession, folder: str, country: str | None = HOME_COU
     name = silver_table_name(country)
     if not layers.table_exists(spark, root, name):
         silver = clean_transactions(raw_lines(spark, folder), load_exclusions(spark, folder), country=country)
-        layers.write_table(silver, root, name)
+        layers.write_table(silver, root, name, sort_within=["invoice_ts"])
     return layers.read_table(spark, root, name)

@@ -44,7 +44,8 @@ def ingest(spark: SparkSession, raw: DataFrame, patterns: Sequence[str], root: s
     """Write bronze (all raw lines, conformed) and silver (clean lines); return silver."""
     layers.write_table(conform_lines(raw), root, "transactions_concat")
     bronze = layers.read_table(spark, root, "transactions_concat")
-    layers.write_table(clean_transactions(bronze, patterns, country), root, "transactions_clean")
+    layers.write_table(clean_transactions(bronze, patterns, country), root, "transactions_clean",
+                       sort_within=["invoice_ts"])
     return layers.read_table(spark, root, "transactions_clean")
 
 

@@ -58,9 +58,16 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of table ``name``; returns the version path."""
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                sort_within: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``name``; returns the version path.
+
+    ``sort_within`` orders rows inside each file, so Parquet row-group
+    statistics let range filters on those columns skip row groups.
+    """
     path = f"{table_dir(root, name)}/{_new_version()}"
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
