@@ -90,3 +90,15 @@ def test_thresholds_compared_exactly(spark):
     assert (("C",), "D") in got and got[(("C",), "D")][1] == pytest.approx(1.5)
     _, strict = baskets.mine_rules(table, 0.01, 0.31, 1.0)
     assert (("A",), "B") not in {(tuple(r.antecedent), r.consequent[0]) for r in strict.collect()}
+
+
+@pytest.mark.parametrize("floor", [2, 3, 5])
+def test_basket_floor_matches_brute_force(spark, floor):
+    rng = np.random.default_rng(floor)
+    items = [f"ITEM {i:02d}" for i in range(8)]
+    rows = [list(rng.choice(items, size=int(rng.integers(1, 5)), replace=False)) for _ in range(147)]
+    table = spark.createDataFrame([(str(i), sorted(set(r)), len(set(r))) for i, r in enumerate(rows)],
+                                  "invoice string, items array<string>, n_items int")
+    sets = baskets.frequent_itemsets(table, 0.001, min_count=floor, n_baskets=len(rows))
+    got = {tuple(r.items): r.freq for r in sets.collect()}
+    assert got == _brute_force(rows, floor)

@@ -58,7 +58,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_
     if min_count > 1:
         n = n_baskets if n_baskets is not None else baskets.count()
         if n and math.ceil(min_support * n) < min_count:
-            support = min_count / n
+            # Half a basket below the floor: the miner's ceil(support x N) is then
+            # exactly min_count whatever the rounding of the division.
+            support = (min_count - 0.5) / n
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets.select("items"))
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast(T.LongType()).alias("freq"))
     return sets.select("items", "freq", F.array_join("items", ", ").alias("itemset"),
