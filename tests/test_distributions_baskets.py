@@ -102,3 +102,9 @@ def test_basket_floor_matches_brute_force(spark, floor):
     sets = baskets.frequent_itemsets(table, 0.001, min_count=floor, n_baskets=len(rows))
     got = {tuple(r.items): r.freq for r in sets.collect()}
     assert got == _brute_force(rows, floor)
+
+
+def test_fewer_baskets_than_the_floor_gives_nothing(spark):
+    table = spark.createDataFrame([("1", ["A", "B"], 2)], "invoice string, items array<string>, n_items int")
+    sets, rules = baskets.mine_rules(table, 0.02, 0.3, 1.0, min_count=2)
+    assert sets.count() == 0 and rules.count() == 0

@@ -48,19 +48,20 @@ def basket_stats(baskets: DataFrame) -> DataFrame:
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_count: int = 1,
                       n_baskets: int | None = None) -> DataFrame:
-    """Itemsets in at least max(ceil(min_support N), min_count) baskets.
+    """Itemsets in at least max(ceil(min_support N), min_count) baskets, the threshold taken exactly.
 
     Returns sorted items, freq, text form and length.  ``min_count`` guards
     small basket sets: with a threshold of one basket every subset of every
     basket is frequent, which is exponential in the basket size.
     """
-    support = min_support
-    if min_count > 1:
-        n = n_baskets if n_baskets is not None else baskets.count()
-        if n and math.ceil(min_support * n) < min_count:
-            # Half a basket below the floor: the miner's ceil(support x N) is then
-            # exactly min_count whatever the rounding of the division.
-            support = (min_count - 0.5) / n
+    n = n_baskets if n_baskets is not None else baskets.count()
+    # The count threshold in exact decimals, then half a basket below it, so
+    # the miner's own ceil(support x N) lands on it whatever the rounding.
+    threshold = max(math.ceil(Decimal(repr(float(min_support))) * n), min_count, 1)
+    if threshold > n:
+        # Fewer baskets than the threshold: nothing can be frequent.
+        return _empty_itemsets(baskets)
+    support = (threshold - 0.5) / n
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets.select("items"))
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast(T.LongType()).alias("freq"))
     return sets.select("items", "freq", F.array_join("items", ", ").alias("itemset"),
