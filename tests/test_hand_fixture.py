@@ -76,3 +76,13 @@ def test_named_steps_compose_to_the_silver_table(spark):
     steps = cleaning.filter_country(steps, COUNTRY)
     steps = cleaning.add_revenue(cleaning.dedupe_lines(steps))
     assert sorted(steps.collect()) == sorted(_clean(spark).collect())
+
+
+def test_missing_exclusion_table_uses_the_standard_list(spark, data_root):
+    import tempfile
+
+    from tillroll.constants import DEFAULT_EXCLUDED_CODES
+    from tillroll.sources.tables import load_exclusions
+
+    assert load_exclusions(spark, tempfile.mkdtemp(prefix="no-exclusions-")) == sorted(DEFAULT_EXCLUDED_CODES)
+    assert load_exclusions(spark, f"{data_root}/sf0.001") == sorted(DEFAULT_EXCLUDED_CODES)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.constants import DEFAULT_EXCLUDED_CODES
+
 RAW_LINE_SCHEMA = T.StructType([
     T.StructField("invoice", T.StringType()),
     T.StructField("stock_code", T.StringType()),
@@ -104,5 +106,13 @@ def exclusion_patterns(exclusions: DataFrame) -> list[str]:
 
 
 def load_exclusions(spark: SparkSession, folder: str) -> list[str]:
-    """Exclusion patterns of the ``code_exclusions`` table in ``folder``."""
-    return exclusion_patterns(read_code_exclusions(spark, table_path(folder, "code_exclusions")))
+    """Exclusion patterns of the ``code_exclusions`` table in ``folder``.
+
+    A folder without that table uses the standard list of service codes.
+    """
+    path = table_path(folder, "code_exclusions")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return sorted(DEFAULT_EXCLUDED_CODES)
+    return exclusion_patterns(read_code_exclusions(spark, path))
