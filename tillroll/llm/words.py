@@ -37,6 +37,9 @@ ALPHANUMERIC = _byte_table(lambda b: chr(b).isalnum() or b >= 0x80, lower=True)
 SPACED = _byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=False)
 SPACED_LOWER = _byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=True)
 
+# 1 for the bytes of alphanumeric words, 0 for signs and white space.
+WORD_KIND = (ALPHANUMERIC != GAP).astype(np.uint8)
+
 
 class _Powers:
     """Powers of an odd step modulo 2**64 and their inverses, grown to the longest piece seen."""
@@ -137,13 +140,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array, table: np.ndarray) -> Words:
-    """Words of each text: maximal runs of bytes that ``table`` does not map to a space."""
+def split_words(column: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """Words of each text: maximal runs of bytes that ``table`` does not map to a space.
+
+    With ``kinds``, a number for each byte, a word also ends where the kind changes.
+    """
     data, offsets = text_bytes(column)
     folded = table[data]
     inside = folded != GAP
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
+    if kinds is not None:
+        kind = kinds[data]
+        edge[1:-1] |= kind[1:] != kind[:-1]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
@@ -199,3 +208,20 @@ def per_text_sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=sums[1:])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words, unchanged and joined by single spaces."""
+    chosen = np.flatnonzero(keep)
+    first = np.searchsorted(chosen, words.first)
+    size = words.ends[chosen] - words.starts[chosen] + 1
+    last = first[1:][np.diff(first) > 0] - 1
+    size[last] -= 1
+    begin = np.cumsum(size) - size
+    at = np.repeat(words.starts[chosen] - begin, size) + np.arange(int(size.sum()))
+    joined = words.data[np.minimum(at, max(len(words.data) - 1, 0))]
+    spaced = np.ones(len(chosen), dtype=bool)
+    spaced[last] = False
+    joined[(begin + size - 1)[spaced]] = GAP
+    offsets = np.concatenate((begin, [len(joined)]))[first]
+    return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined))
