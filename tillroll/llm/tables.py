@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
@@ -14,3 +15,41 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept where every executor can read them."""
     return cut_lineage(df)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while a column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def label_sample(labels: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``most`` labelled documents: ``id`` and ``good`` (of quality and not toxic).
+
+    The choice is by a hash of the id, so it is the same in every run.  A
+    document with several labels is good if all of them say so; rows without
+    an id or a label are left out.
+    """
+    good = F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
+    told = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull())
+    return told.groupBy(F.col(id_col).alias("id")).agg(good.alias("good")).orderBy(F.xxhash64("id"), "id").limit(most)
+
+
+def kth_largest(df: DataFrame, column: str, k: int) -> float:
+    """The ``k``-th largest value of a numeric column, by ever finer histograms.
+
+    Each round reads one row per histogram cell, however many rows there are.
+    """
+    rows = df.select(F.col(column).cast("double").alias("x")).where("x is not null")
+    low, high = rows.agg(F.min("x"), F.max("x")).first()
+    while low < high:
+        width = (high - low) / 1024
+        cells = rows.where(F.col("x").between(low, high)).groupBy(F.floor((F.col("x") - low) / width).alias("cell"))
+        for cell in sorted(cells.agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect(), reverse=True):
+            if k <= cell.n:
+                break
+            k -= cell.n
+        low, high = cell.low, cell.high
+    return low
