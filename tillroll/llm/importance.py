@@ -105,9 +105,10 @@ class ImportanceModel:
         good_keys = known.key[fitting & known.good.astype(bool)].to_numpy()
         keyed = docs.select(F.xxhash64(F.col(id_col).cast("string")).alias("key"), F.col(text_col).alias("text"))
         counts = keyed.mapInArrow(_count(good_keys), "bucket int, every bigint, target bigint")
-        rows = counts.groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toPandas()
+        rows = counts.groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toArrow()
         every, target = np.zeros((2, 1 << BUCKET_BITS))
-        every[rows.bucket], target[rows.bucket] = rows.every, rows.target
+        bucket, every_sum, target_sum = (column.to_numpy() for column in rows.columns)
+        every[bucket], target[bucket] = every_sum, target_sum
         self.ratio = spark.sparkContext.broadcast(np.round(_log_ratio(every, target) * _SCALE).astype(np.int32))
         self.cut = float("-inf")
         self.weights = checkpointed(self._raw(docs.select(id_col, text_col)).drop(text_col))

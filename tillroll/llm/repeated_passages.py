@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,14 +98,14 @@ def _cut(window: int):
                     [pa.array(hashes.view(np.int64)), pa.array((edge - words.first[owner]).astype(np.int32))], ["edge", "at"])
                 ends = pa.array(np.searchsorted(owner, np.arange(piece.num_rows + 1)).astype(np.int32))
 
-                source = piece.column("text")
+                passed_on = pa.array(np.arange(piece.num_rows), mask=~undecided)
                 yield pa.RecordBatch.from_pydict({
                     "id": piece.column("id"), "row": piece.column("row"), "marks": piece.column("marks"),
                     "n_words": pa.array(words.counts, pa.int64()),
                     "n_removed": pa.array(per_text_sum(removed, words.first), pa.int64()),
                     "kept": join_words(words, ~removed).cast(pa.string()),
                     "edges": pa.ListArray.from_arrays(ends, edges),
-                    "text": pc.if_else(pa.array(undecided), source, pa.scalar(None, source.type))})
+                    "text": piece.column("text").take(passed_on)})
 
     return cut
 
