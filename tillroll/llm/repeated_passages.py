@@ -25,7 +25,7 @@ from tillroll.llm.words import (
 
 WINDOW = 35
 # Words of the inner group that a path's edges have in common.
-GRAIN = 8
+GRAIN = 14
 
 _PLACE = np.uint64((1 << 32) - 1)
 
