@@ -151,7 +151,7 @@ def cleaning_funnel(lines: DataFrame, patterns: Sequence[str] = DEFAULT_EXCLUDED
     )
 
 
-_INVOICE_PATTERN = r"^[CA]?[0-9]+$"
+_INVOICE_PATTERN = r"^[CA]?[0-9]+\z"
 
 
 def quarantine_reason(raw: DataFrame) -> Column:

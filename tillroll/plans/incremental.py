@@ -25,9 +25,6 @@ from tillroll.plans.stages import layer_root
 from tillroll.sources import layers
 from tillroll.sources.tables import load_exclusions, read_invoice_lines, conform_lines, table_path
 
-SHEETS = ("Year 2021-2022", "Year 2022-2023")
-
-
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
     cond = F.lit(True)
@@ -71,25 +68,32 @@ def upsert_rfm(spark: SparkSession, rfm_table: DataFrame, silver: DataFrame, add
     return kept.select(*RFM_COLUMNS).unionByName(recomputed)
 
 
-def _sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
+def _sheet(spark: SparkSession, folder: str, sheet: str | None) -> DataFrame:
     raw = read_invoice_lines(spark, table_path(folder, "invoice_lines"))
-    return raw.where(F.col("sheet") == sheet)
+    return raw.where(F.col("sheet").eqNullSafe(sheet))
+
+
+def sheet_names(spark: SparkSession, folder: str) -> list[str | None]:
+    """Names of all sheets that have lines, in ascending order, lines without a sheet first."""
+    lines = read_invoice_lines(spark, table_path(folder, "invoice_lines"))
+    return [r.sheet for r in lines.select("sheet").distinct().orderBy("sheet").collect()]
 
 
-def merge_silver_batches(spark: SparkSession, folder: str, sheets: Sequence[str] = SHEETS) -> DataFrame:
+def merge_silver_batches(spark: SparkSession, folder: str, sheets: Sequence[str | None] | None = None) -> DataFrame:
     """Merge the sheets of a folder one at a time into a fresh incremental silver table."""
     root = f"{layer_root(spark, folder)}/incremental/{_dt.datetime.now():%Y%m%dT%H%M%S%f}"
     patterns = load_exclusions(spark, folder)
-    for sheet in sheets:
+    for sheet in sheets or sheet_names(spark, folder) or [None]:
         merge_into_silver(spark, _sheet(spark, folder, sheet), patterns, root)
     return read_silver(spark, root)
 
 
-def upsert_rfm_table(spark: SparkSession, folder: str, sheets: Sequence[str] = SHEETS,
+def upsert_rfm_table(spark: SparkSession, folder: str, sheets: Sequence[str | None] | None = None,
                      snapshot: _dt.date = SNAPSHOT) -> DataFrame:
     """RFM table built from the first sheet, then upserted with each later sheet."""
     root = f"{layer_root(spark, folder)}/incremental/{_dt.datetime.now():%Y%m%dT%H%M%S%f}"
     patterns = load_exclusions(spark, folder)
+    sheets = sheets or sheet_names(spark, folder) or [None]
     merge_into_silver(spark, _sheet(spark, folder, sheets[0]), patterns, root)
     layers.append_changes(compute_rfm(read_silver(spark, root), snapshot), root, "rfm_table", 0, ["customer_id"])
     for batch, sheet in enumerate(sheets[1:], start=1):

@@ -19,6 +19,9 @@ from tillroll.session import shared_dir
 from tillroll.sources import layers
 from tillroll.sources.tables import load_exclusions, load_lines, table_path
 
+# Part of every layer's place; raise it when cleaning changes, so that stored layers are built anew.
+LAYER_VERSION = 2
+
 SOURCE_TABLES = ("invoice_lines", "code_exclusions")
 
 
@@ -40,7 +43,7 @@ def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) ->
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def layer_root(spark: SparkSession, folder: str) -> str:
+def layer_root(spark: SparkSession, folder: str, signature: str | None = None) -> str:
     """Where the layers built from a data folder live.
 
     Under ``tillroll.layers.root`` when the session configuration names it,
@@ -51,7 +54,12 @@ def layer_root(spark: SparkSession, folder: str) -> str:
     configured = spark.conf.get("tillroll.layers.root", None)
     base = configured.rstrip("/") if configured else f"{shared_dir(spark).rstrip('/')}/tillroll-layers"
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/{key}-{source_signature(spark, folder)}"
+    return f"{base}/{key}-v{LAYER_VERSION}-{signature or source_signature(spark, folder)}"
+
+
+def stream_root(spark: SparkSession, folder: str) -> str:
+    """Where the streams over a data folder keep their progress: the same place when files are added."""
+    return layer_root(spark, folder, "streams")
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:

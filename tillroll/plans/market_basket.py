@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.constants import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, RULE_SEGMENTS
 from tillroll.operators import baskets, rfm
 from tillroll.operators.sales import purchases
-from tillroll.plans.inputs import clean_lines
+from tillroll.plans.inputs import clean_lines, layer_root
+from tillroll.plans.stages import basket_stage
+from tillroll.sources import layers
 
 
 def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +30,9 @@ def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = MIN
 
 
 def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Association rules at the default thresholds."""
-    _, rules = baskets.mine_rules(build_baskets(spark, folder))
-    return rules
+    """The stored association rules at the default thresholds; mined first if there are none."""
+    stored = layers.read_table(spark, layer_root(spark, folder), "basket_rules", optional=True)
+    return basket_stage(spark, folder) if stored is None else stored
 
 
 def top_rules(spark: SparkSession, folder: str) -> DataFrame:

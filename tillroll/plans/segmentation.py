@@ -68,12 +68,14 @@ def k_sweep(spark: SparkSession, folder: str, k_range=K_RANGE, seed: int = SEED,
     """K-Means for each k: inertia and validity scores of the best of ``n_init`` starts.
 
     All k and all starts are fitted together; each clustering is then scored
-    with the cluster means as centroids.  The metrics are also stored as the
-    gold table ``k_metrics`` of the folder's layers.
+    with the cluster means as centroids.  A sweep with the default parameters
+    is also stored as the gold table ``k_metrics`` of the folder's layers.
     """
     feats = rfm_features(spark, folder).cache()
     fits = clustering.fit_kmeans_runs(feats, list(k_range), seed, n_init)
     metrics = quality.sweep_quality(feats, {k: fits[k][0] for k in k_range})
+    if (tuple(k_range), seed, n_init) != (tuple(K_RANGE), SEED, 10):
+        return metrics
     root = layer_root(spark, folder)
     layers.write_table(metrics, root, "k_metrics")
     return layers.read_table(spark, root, "k_metrics")

@@ -1,8 +1,9 @@
 """Streaming jobs over a data folder, run to completion on the data present.
 
 Each job keeps its checkpoints and outputs under the folder's layer root, so
-running it again resumes from the committed progress and yields the same
-rows.
+running it again resumes from the committed progress and reads only files
+added since.  Lines removed from the input stay in the outputs; to drop them,
+start afresh under another layer root.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.stages import layer_root
-from tillroll.sources.tables import load_exclusions
+from tillroll.plans.inputs import stream_root
+from tillroll.sources.tables import load_exclusions, table_path
 from tillroll.streaming import lines as streams
 
 
@@ -27,9 +28,13 @@ def _paths(root: str) -> dict[str, str]:
 
 def run_clean_stream(spark: SparkSession, folder: str) -> dict[str, str]:
     """Bring the streamed silver table of a folder up to date; returns the stream paths."""
-    paths = _paths(layer_root(spark, folder))
-    query = streams.clean_line_stream(spark, folder, paths["silver"], paths["silver_ckpt"],
-                                      load_exclusions(spark, folder), file_glob="invoice_lines.parquet")
+    paths = _paths(stream_root(spark, folder))
+    lines = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, "invoice_lines"))
+    store = lines.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # The table is one file, or a folder of part files as Spark writes it.
+    source, names = (lines.toString(), "*.parquet") if store.getFileStatus(lines).isDirectory() else (folder, lines.getName())
+    query = streams.clean_line_stream(spark, source, paths["silver"], paths["silver_ckpt"],
+                                      load_exclusions(spark, folder), file_glob=names)
     query.awaitTermination()
     return paths
 

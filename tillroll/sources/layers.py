@@ -108,7 +108,7 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = current_version(spark, f"{table_dir(root, 'reports')}", name)
     if path is None:
         raise FileNotFoundError(f"report {name!r} has no complete version under {root}")
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
 
 
 # --- keyed tables kept as a change log ------------------------------------------
