@@ -11,6 +11,7 @@ words to remove.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,13 +77,22 @@ def _marks(column: pa.Array) -> tuple[np.ndarray, ...]:
     return text, *(flat.field(k).to_numpy(zero_copy_only=False) for k in ("at", "n", "whole", "opened"))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses texts, which halves what the join with their marks moves and stores."""
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            packed = [zlib.compress(t.as_buffer() if t.is_valid else b"", 1) for t in piece.column("text")]
+            yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("row"), pa.array(packed, pa.binary())], ["id", "row", "packed"])
+
+
 def _cut(window: int):
     """Removes a text's repeated paths; gives the edges of opened ones, and the text if any is undecided."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                words = split_words(piece.column("text"), SPACED)
+            for piece in pieces(batch, "packed"):
+                texts = [zlib.decompress(t.as_buffer()) for t in piece.column("packed")]
+                words = split_words(pa.array(texts, pa.binary()), SPACED)
                 text, at, n, whole, opened = _marks(piece.column("marks"))
                 whole, opened = whole.astype(bool), opened.astype(bool)
                 start = words.first[text] + at
@@ -105,7 +115,7 @@ def _cut(window: int):
                     "n_removed": pa.array(per_text_sum(removed, words.first), pa.int64()),
                     "kept": join_words(words, ~removed).cast(pa.string()),
                     "edges": pa.ListArray.from_arrays(ends, edges),
-                    "text": piece.column("text").take(passed_on)})
+                    "packed": piece.column("packed").take(passed_on)})
 
     return cut
 
@@ -145,20 +155,21 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     marks = verdicts.groupBy("row").agg(F.collect_list("mark").alias("marks"))
 
     columns = f"id {kind}, row bigint, marks {_MARKS}, n_words bigint, n_removed bigint, kept string, " \
-              "edges array<struct<edge:bigint,at:int>>, text string"
-    marked = texts.join(marks, "row", "left").withColumn("marks", F.coalesce("marks", F.array().cast(_MARKS)))
-    first = checkpointed(_finished(marked.select("id", "row", "text", "marks").mapInArrow(_cut(window), columns), result))
+              "edges array<struct<edge:bigint,at:int>>, packed binary"
+    packed = texts.select("id", "row", "text").mapInArrow(_pack, f"id {kind}, row bigint, packed binary")
+    marked = packed.join(marks, "row", "left").withColumn("marks", F.coalesce("marks", F.array().cast(_MARKS)))
+    first = checkpointed(_finished(marked.select("id", "row", "packed", "marks").mapInArrow(_cut(window), columns), result))
 
     # Single edges of branching paths: repeated ones lead back to the texts that were left undecided.
-    edges = first.select("row", F.col("text").isNotNull().alias("open"), F.explode("edges").alias("e")).select("row", "open", "e.*")
+    edges = first.select("row", F.col("packed").isNotNull().alias("open"), F.explode("edges").alias("e")).select("row", "open", "e.*")
     repeated = edges.groupBy("edge").agg(F.count("*").alias("places")).where("places > 1").drop("places")
     found = edges.where("open").join(repeated, "edge").groupBy("row").agg(F.collect_set(F.struct(
         "at", F.lit(1).alias("n"), F.lit(True).alias("whole"), F.lit(False).alias("opened"))).alias("found"))
-    rest = first.where("text is not null").join(found, "row", "left").select(
-        "id", "row", "text", F.concat(F.filter("marks", lambda m: m["whole"]), F.coalesce("found", F.array().cast(_MARKS)))
+    rest = first.where("packed is not null").join(found, "row", "left").select(
+        "id", "row", "packed", F.concat(F.filter("marks", lambda m: m["whole"]), F.coalesce("found", F.array().cast(_MARKS)))
         .cast(_MARKS).alias("marks"))
     rest = _finished(rest.mapInArrow(_cut(window), columns), result)
-    done = first.where("text is null").unionByName(rest)
+    done = first.where("packed is null").unionByName(rest)
     return done.select(F.col("id").alias(id_col), "n_words", "n_removed", "kept")
 
 
