@@ -1,23 +1,18 @@
 """K-Means segmentation: fitting, assignment, value-tier labels and PCA.
 
-Fitting runs many K-Means starts (several seeds, several k) side by side:
-k-means++ seeding and every Lloyd iteration are single passes over the
-customers that advance all runs at once, so a sweep of 9 values of k with 10
-starts each reads the data once per iteration rather than once per
-iteration per start.  The per-row work is a vectorised NumPy kernel inside
-``mapInPandas`` that returns only per-(run, cluster) sums; only centroids
-reach the driver.  Final assignments use built-in expressions.  PCA uses
-MLlib.
+MLlib fits K-Means and PCA; only centers and components reach the driver.
+Final assignments use built-in expressions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +24,10 @@ from tillroll.operators.features import FEATURES
 
 Centers = list[list[float]]
 
+# Centers that move less than this stand still: above the rounding of sums
+# that are added in another order, below the pull of one customer among millions.
+STILL = 1e-10
+
 
 def squared_distance(center: Sequence[float], cols: Sequence[str] = FEATURES) -> Column:
     total = F.lit(0.0)
@@ -56,179 +55,53 @@ def vectorize(features: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(features)
 
 
-_PARTIAL_SCHEMA = "run int, cluster int, n long, cost double, s0 double, s1 double, s2 double, moved long"
-_SEED_SCHEMA = "run int, key double, p0 double, p1 double, p2 double"
-
-
-def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
-    """Repeatable uniform draws in (0, 1] from a splitmix64 hash of (id, seed, step)."""
-    with np.errstate(over="ignore"):
-        z = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        z ^= np.uint64((seed * 0x632BE59BD9B4E019 + step * 0x85EBCA77C2B2AE63) & 0xFFFFFFFFFFFFFFFF)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z ^= z >> np.uint64(31)
-    return ((z >> np.uint64(11)).astype(np.float64) + 1.0) / float(1 << 53)
-
-
-def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances, summed coordinate by coordinate in the same order as ``squared_distance``."""
-    d = np.zeros((x.shape[0], centers.shape[0]))
-    for j in range(x.shape[1]):
-        d = d + (x[:, j:j + 1] - centers[None, :, j]) ** 2
-    return d
-
-
-def _seed_centers(points: DataFrame, runs: list[tuple[int, int, int]], cols: Sequence[str]) -> dict[int, Centers]:
-    """k-means++ seeding for every run at once, one pass over the points per round.
-
-    Round 0 takes the point with the smallest seeded draw; each later round
-    draws a point with probability proportional to its squared distance to
-    the nearest chosen center through the exponential race (the smallest
-    -ln(u) / d^2 wins).  Each task proposes its best point per run and a
-    ``min_by`` per run picks the winner.
-    """
-    chosen: dict[int, Centers] = {run: [] for run, _, _ in runs}
-    cols = list(cols)
-    for step in range(max(k for _, k, _ in runs)):
-        active = [(run, seed, np.array(chosen[run], dtype=float).reshape(-1, len(cols)))
-                  for run, k, seed in runs if k > step]
-
-        def propose(batches, active=active, step=step):
-            best: dict[int, tuple[float, np.ndarray]] = {}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[cols].to_numpy(dtype=np.float64)
-                ids = pdf["customer_id"].to_numpy()
-                for run, seed, centers in active:
-                    u = _uniform(ids, seed, step)
-                    if len(centers):
-                        d2 = _distances(x, centers).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                    else:
-                        key = u
-                    i = int(np.argmin(key))
-                    if np.isfinite(key[i]) and (run not in best or key[i] < best[run][0]):
-                        best[run] = (float(key[i]), x[i])
-            yield pd.DataFrame([(run, key, *map(float, p)) for run, (key, p) in best.items()],
-                               columns=["run", "key", "p0", "p1", "p2"])
-
-        winners = (points.mapInPandas(propose, _SEED_SCHEMA)
-                   .groupBy("run").agg(F.min_by(F.array("p0", "p1", "p2"), "key").alias("p")).collect())
-        for row in winners:
-            chosen[row.run].append([float(v) for v in row.p])
-    return chosen
-
-
-def _lloyd_step(points: DataFrame, centers: dict[int, Centers], previous: dict[int, Centers],
-                cols: Sequence[str]) -> dict[int, dict[int, object]]:
-    """One assignment pass for every run: per (run, cluster) size, cost, coordinate sums, and
-    how many customers sit in another cluster than under the previous centers."""
-    cols = list(cols)
-    runs = sorted(centers)
-    arrays = {run: np.array(centers[run], dtype=float) for run in runs}
-    before = {run: np.array(previous[run], dtype=float) for run in runs if run in previous}
-
-    def partials(batches):
-        acc: dict[tuple[int, int], list[float]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype=np.float64)
-            for run in runs:
-                d = _distances(x, arrays[run])
-                idx = np.argmin(d, axis=1)
-                k = arrays[run].shape[0]
-                counts = np.bincount(idx, minlength=k)
-                cost = np.bincount(idx, weights=d[np.arange(len(idx)), idx], minlength=k)
-                sums = [np.bincount(idx, weights=x[:, j], minlength=k) for j in range(len(cols))]
-                if run in before:
-                    moved = np.bincount(idx, weights=np.argmin(_distances(x, before[run]), axis=1) != idx, minlength=k)
-                else:
-                    moved = counts
-                for c in np.nonzero(counts)[0]:
-                    cur = acc.setdefault((run, int(c)), [0, 0.0] + [0.0] * len(cols) + [0])
-                    cur[0] += int(counts[c])
-                    cur[1] += float(cost[c])
-                    for j in range(len(cols)):
-                        cur[2 + j] += float(sums[j][c])
-                    cur[-1] += int(moved[c])
-        yield pd.DataFrame([(r, c, *v) for (r, c), v in acc.items()],
-                           columns=["run", "cluster", "n", "cost", "s0", "s1", "s2", "moved"])
-
-    rows = (points.mapInPandas(partials, _PARTIAL_SCHEMA)
-            .groupBy("run", "cluster")
-            .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-                 F.sum("s0").alias("s0"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"),
-                 F.sum("moved").alias("moved"))
-            .collect())
-    out: dict[int, dict[int, object]] = {}
-    for row in rows:
-        out.setdefault(row.run, {})[row.cluster] = row
-    return out
-
-
 def fit_kmeans_runs(features: DataFrame, ks: Sequence[int], seed: int = SEED, n_init: int = 10,
-                    max_iter: int = 300, cols: Sequence[str] = FEATURES,
+                    max_iter: int = 1000, cols: Sequence[str] = FEATURES, parallelism: int = 8,
                     rows_per_partition: int = 100_000) -> dict[int, tuple[Centers, float]]:
-    """Best of ``n_init`` k-means++ starts for every k in ``ks``, all runs advanced together.
-
-    Each Lloyd iteration is one pass over the customers for every run still
-    moving: a vectorised task kernel assigns each customer to its nearest
-    center in every run and returns only per-(run, cluster) sums, at most
-    sum(ks) x n_init rows.  A run stops when its centers no longer move, so
-    its clusters are a true local optimum: every customer is nearest to the
-    mean of its own cluster.  Among runs with no empty cluster the lowest
-    inertia wins for each k; ties go to the earlier seed.
+    """Centers and inertia of the best of ``n_init`` seeded K-Means starts for every k in ``ks``.
+
+    The points are cached once and ``parallelism`` fits run at a time, so
+    their small jobs fill the cluster together.  A fit ends when its centers
+    stand still, which makes its clusters a local optimum: every customer is
+    nearest to the mean of its own cluster.  Among starts without an empty
+    cluster the lowest inertia wins, ties go to the earlier seed.  A fit that
+    is still moving after ``max_iter`` iterations is an error.
     """
-    if len(cols) != 3:
-        raise ValueError("K-Means features are the three RFM dimensions")
-    # About one partition per ``rows_per_partition`` customers: every
-    # iteration is a job, so a small table in many partitions would spend its
-    # time scheduling tasks, while a large one keeps every executor busy.
-    n = features.count()
-    points = (features.select("customer_id", *cols)
-              .repartition(max(1, math.ceil(n / rows_per_partition)))
+    spark = features.sparkSession
+    points = vectorize(features, cols).select("features")
+    # Every iteration is a job: few partitions for a small table, more as it grows.
+    points = (points.repartition(max(1, math.ceil(features.count() / rows_per_partition)))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        runs = [(i * n_init + j, k, seed + j) for i, k in enumerate(ks) for j in range(n_init)]
-        centers = _seed_centers(points, runs, cols)
-        k_of = {run: k for run, k, _ in runs}
-        moving = {run for run, _, _ in runs if len(centers[run]) == k_of[run]}
-        stats: dict[int, tuple[float, int]] = {}
-        previous: dict[int, Centers] = {}
-        for _ in range(max_iter):
-            if not moving:
-                break
-            active = sorted(moving)
-            by_run = _lloyd_step(points, {run: centers[run] for run in active}, previous, cols)
-            for run in active:
-                got = by_run.get(run, {})
-                stats[run] = (float(sum(r["cost"] for r in got.values())), len(got))
-                if run in previous and sum(r["moved"] for r in got.values()) == 0:
-                    # No customer changed cluster: the centers are the means of
-                    # their clusters, up to the order of summation.
-                    moving.discard(run)
-                    continue
-                previous[run] = centers[run]
-                centers[run] = [[got[c][f"s{j}"] / got[c]["n"] for j in range(len(cols))] if c in got
-                                else centers[run][c] for c in range(len(centers[run]))]
-        best: dict[int, tuple[Centers, float]] = {}
-        for i, k in enumerate(ks):
-            candidates = [run for run in range(i * n_init, (i + 1) * n_init) if run in stats]
-            if not candidates:
-                raise ValueError(f"fewer than {k} distinct points: cannot form {k} clusters")
-            full = [run for run in candidates if stats[run][1] == len(centers[run])] or candidates
-            run = min(full, key=lambda r: (stats[r][0], r))
-            best[k] = (centers[run], stats[run][0])
-        return best
+        distinct = points.distinct().limit(max(ks)).count()
+        if distinct < max(ks):
+            raise ValueError(f"{distinct} distinct points cannot form {max(ks)} clusters")
+
+        def fit(run: tuple[int, int]) -> KMeansModel:
+            k, start = run
+            model = KMeans(k=k, seed=start, maxIter=max_iter, tol=STILL).fit(points)
+            if model.summary.numIter >= max_iter:
+                raise RuntimeError(f"K-Means with k = {k} still moves after {max_iter} iterations")
+            return model
+
+        runs = [(k, seed + j) for k in ks for j in range(n_init)]
+        with ThreadPoolExecutor(parallelism) as pool:
+            models = list(pool.map(inheritable_thread_target(spark)(fit), runs))
+        return {k: _best_fit([m for (of, _), m in zip(runs, models) if of == k], k) for k in ks}
     finally:
         points.unpersist()
 
 
-def fit_kmeans(features: DataFrame, k: int, seed: int = SEED, n_init: int = 10, max_iter: int = 300,
+def _best_fit(models: Sequence[KMeansModel], k: int) -> tuple[Centers, float]:
+    """The model of lowest inertia that has k clusters with members."""
+    for model in sorted(models, key=lambda m: m.summary.trainingCost):
+        sizes = model.summary.clusterSizes
+        if len(sizes) == k and min(sizes) > 0:
+            return [[float(v) for v in c] for c in model.clusterCenters()], float(model.summary.trainingCost)
+    raise ValueError(f"no start gave {k} clusters with members; use more starts")
+
+
+def fit_kmeans(features: DataFrame, k: int, seed: int = SEED, n_init: int = 10, max_iter: int = 1000,
                cols: Sequence[str] = FEATURES) -> tuple[Centers, float]:
     """Best of ``n_init`` seeded k-means++ starts, iterated to a local optimum; centers and inertia."""
     return fit_kmeans_runs(features, [k], seed, n_init, max_iter, cols)[k]

@@ -35,14 +35,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
 
 def rank_rows(df: DataFrame, order_by: Sequence[str | Column], partition_by: Sequence[str] = (),
               rank_col: str = "rank", count_col: str | None = None,
-              running_sum: tuple[str, str] | None = None,
+              running_sum: tuple[str, str] | None = None, total_col: str | None = None,
               num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number within ``partition_by`` groups, ordered by ``order_by``.
 
     ``order_by`` should be a total order inside each group (add a unique
     tie-break such as the customer id) when the numbering must be repeatable.
     ``count_col`` adds the group size.  ``running_sum=(value, name)`` adds the
-    sum of ``value`` over the group's rows up to and including the row.
+    sum of ``value`` over the group's rows up to and including the row, and
+    ``total_col`` the same sum over the whole group.
     """
     groups = list(partition_by)
     keys = [F.col(g) for g in groups] + [col_(o) for o in order_by]
@@ -60,6 +61,8 @@ def rank_rows(df: DataFrame, order_by: Sequence[str | Column], partition_by: Seq
     stats = stats.withColumn("_rk_offset", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)))
     if running_sum:
         stats = stats.withColumn("_rk_soffset", F.sum("_rk_psum").over(before))
+    if running_sum and total_col:
+        stats = stats.withColumn(total_col, F.sum("_rk_psum").over(Window.partitionBy(*groups)))
     if count_col:
         stats = stats.withColumn(count_col, F.sum("_rk_n").over(Window.partitionBy(*groups)))
     renamed = stats
@@ -82,35 +85,31 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     partition_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p (n - 1)).
 
-    Returns ``partition_by..., p, value`` as doubles.  Exact at any size: only
-    the two order statistics around each position are looked up, by rank, so
+    Returns ``partition_by..., p, value`` as doubles.  Equal values are counted
+    before they are ordered, so a value that most rows share is one row, and
     no group's values are ever held in one task's memory.  Null values are
     ignored.
     """
     groups = list(partition_by)
     vals = df.select(*groups, F.col(value).cast(T.DoubleType()).alias("_q_v")).where(F.col("_q_v").isNotNull())
-    ranked = rank_rows(vals, ["_q_v"], groups, rank_col="_q_r", count_col="_q_n", num_partitions=num_partitions)
-    sizes = ranked.select(*groups, "_q_n").distinct()
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (sizes.select(*groups, "_q_n", F.explode(prob_arr).alias("p"))
-                    .withColumn("_q_pos", F.col("p") * (F.col("_q_n") - 1))
-                    .withColumn("_q_lo", F.floor("_q_pos") + 1)
-                    .withColumn("_q_hi", F.ceil("_q_pos") + 1)
-                    .withColumn("_q_frac", F.col("_q_pos") - F.floor("_q_pos")))
-    wanted = targets.select(*groups, "p", "_q_frac", "_q_lo",
-                            F.explode(F.array_distinct(F.array("_q_lo", "_q_hi"))).alias("_q_r"))
-    hits = wanted.join(ranked.select(*groups, "_q_r", "_q_v"), [*groups, "_q_r"], "inner")
-    picked = hits.groupBy(*groups, "p").agg(
-        F.max(F.when(F.col("_q_r") == F.col("_q_lo"), F.col("_q_v"))).alias("_q_a"),
-        F.max(F.when(F.col("_q_r") != F.col("_q_lo"), F.col("_q_v"))).alias("_q_b"),
-        F.first("_q_frac").alias("_q_frac"),
-    )
-    result = picked.withColumn(
-        "value",
-        F.when(F.col("_q_b").isNull(), F.col("_q_a"))
-         .otherwise(F.col("_q_a") + F.col("_q_frac") * (F.col("_q_b") - F.col("_q_a"))),
-    )
-    return result.select(*groups, "p", "value")
+    counted = vals.groupBy(*groups, "_q_v").agg(F.count(F.lit(1)).alias("_q_c"))
+    ranked = rank_rows(counted, ["_q_v"], groups, rank_col="_q_r", running_sum=("_q_c", "_q_to"),
+                       total_col="_q_n", num_partitions=num_partitions)
+
+    def at(position: Column) -> Column:
+        """The value that stands at a position (from 0) of the ordered rows."""
+        here = (position >= F.col("_q_to") - F.col("_q_c")) & (position < F.col("_q_to"))
+        return F.max(F.when(here, F.col("_q_v")))
+
+    found = []
+    for p in probs:
+        position = F.lit(float(p)) * (F.col("_q_n") - 1)
+        below, above = at(F.floor(position)), at(F.ceil(position))
+        found.append(F.struct(F.lit(float(p)).alias("p"), F.when(below == above, below).otherwise(
+            below + F.max(position - F.floor(position)) * (above - below)).alias("value")))
+    picked = ranked.groupBy(*groups).agg(F.array(*found).alias("_q"), F.count(F.lit(1)).alias("_q_rows"))
+    return (picked.where("_q_rows > 0").select(*groups, F.explode("_q").alias("_q"))
+                  .select(*groups, "_q.p", "_q.value"))
 
 
 def quantile_columns(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
