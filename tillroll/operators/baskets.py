@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tillroll.constants import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillroll.operators.ranking import quantile_columns, rank_rows
 from tillroll.operators.sales import purchases
+from tillroll.session import cut_lineage
 
 ITEMS = T.ArrayType(T.StringType())
 _COUNT = T.DecimalType(38, 0)
@@ -113,9 +114,10 @@ def _empty_itemsets(baskets: DataFrame) -> DataFrame:
     return baskets.sparkSession.createDataFrame([], schema)
 
 
-def rule_order() -> list[Column]:
-    """Strongest first: lift, then confidence (both to 6 decimals), then the item texts."""
-    return [F.round("lift", 6).desc(), F.round("confidence", 6).desc(),
+def rule_order(metric: str = "lift") -> list[Column]:
+    """Strongest first: the metric, lift, then confidence (all to 6 decimals), then the item texts."""
+    measures = dict.fromkeys([metric, "lift", "confidence"])
+    return [*[F.round(m, 6).desc() for m in measures],
             F.array_join("antecedent", ", ").asc(), F.array_join("consequent", ", ").asc()]
 
 
@@ -123,10 +125,11 @@ def rule_label() -> Column:
     return F.concat(F.array_join("antecedent", ", "), F.lit(" => "), F.array_join("consequent", ", "))
 
 
-def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
-    """The n strongest rules with a readable label."""
-    best = rules.orderBy(*rule_order()).limit(n)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*rule_order())).cast(T.IntegerType()))
+def top_rules(rules: DataFrame, n: int = 20, metric: str = "lift") -> DataFrame:
+    """The n strongest rules by ``metric`` (support, confidence or lift) with a readable label."""
+    order = rule_order(metric)
+    best = rules.orderBy(*order).limit(n)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast(T.IntegerType()))
     return ranked.select("rank", rule_label().alias("label"), "antecedent", "consequent", "support", "confidence", "lift")
 
 
@@ -142,3 +145,58 @@ def rule_kpis(rules: DataFrame) -> DataFrame:
     """Number of rules and the highest lift and confidence (null when there are none)."""
     return rules.agg(F.count(F.lit(1)).cast(T.LongType()).alias("rules"),
                      F.max("lift").alias("max_lift"), F.max("confidence").alias("max_confidence"))
+
+
+def product_pairs(lines: DataFrame, owners: DataFrame, label: str = "segment",
+                  min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Products bought together within each group of customers, with support, confidence and lift.
+
+    ``owners`` gives each customer's ``label``.  A basket is what the group's
+    customers bought on one invoice.  Products too rare to be in a frequent
+    pair are dropped before pairs are formed.
+    """
+    bought = cut_lineage(purchases(lines).where(F.col("description").isNotNull())
+                         .join(owners.select("customer_id", label), "customer_id")
+                         .select(label, "invoice", F.col("description").alias("item")).distinct())
+    p, q = Decimal(repr(float(min_support))).as_integer_ratio()
+    often = F.col("baskets").cast(_COUNT) * q >= F.col("n").cast(_COUNT) * p
+    total = bought.select(label, "invoice").distinct().groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    # One row per label, then at most (mean basket size / min_support) products per label.
+    items = bought.groupBy(label, "item").agg(F.count(F.lit(1)).alias("baskets")).join(F.broadcast(total), label).where(often)
+    items = cut_lineage(items)
+
+    baskets = (bought.join(F.broadcast(items.select(label, "item")), [label, "item"])
+               .groupBy(label, "invoice").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    firsts = baskets.select(label, "items", F.posexplode("items").alias("at", "item_a"))
+    pairs = firsts.select(label, "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    counts = pairs.groupBy(label, "item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+    a = items.select(label, F.col("item").alias("item_a"), F.col("baskets").alias("with_a"), "n")
+    b = items.select(label, F.col("item").alias("item_b"), F.col("baskets").alias("with_b"))
+    found = counts.join(F.broadcast(a), [label, "item_a"]).where(often).join(F.broadcast(b), [label, "item_b"])
+    return found.select(
+        label, "item_a", "item_b", "baskets", (F.col("baskets") / F.col("n")).alias("support"),
+        (F.col("baskets") / F.col("with_a")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("with_b")).alias("confidence_ba"),
+        (F.col("baskets").cast("double") * F.col("n") / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"))
+
+
+def recommend_products(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Products that rules suggest to each customer and that the customer never bought.
+
+    A rule applies to customers who own all of its antecedent.  Each product
+    is justified by the strongest rule that leads to it, and a customer's
+    products are ranked by those rules.
+    """
+    ranked = cut_lineage(filter_rules(rules, 0.0).select(
+        F.col("rank").alias("rule"), "antecedent", F.col("consequent")[0].alias("product"), "confidence", "lift"))
+    owned = cut_lineage(purchases(lines).where(F.col("description").isNotNull())
+                        .select("customer_id", F.col("description").alias("item")).distinct())
+    wanted = ranked.select("rule", "product", F.size("antecedent").alias("needs"), F.explode("antecedent").alias("item"))
+    applicable = (owned.join(wanted, "item").groupBy("customer_id", "rule", "product", "needs")
+                  .agg(F.count(F.lit(1)).alias("has")).where("has = needs"))
+    best = applicable.groupBy("customer_id", "product").agg(F.min("rule").alias("rule"))
+    new = best.join(owned.withColumnRenamed("item", "product"), ["customer_id", "product"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rule")).cast(T.IntegerType())
+    return new.join(ranked.drop("product"), "rule").select(
+        "customer_id", place.alias("rank"), "product", "antecedent", "confidence", "lift")

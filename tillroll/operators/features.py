@@ -34,7 +34,7 @@ def standard_scale(df: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataF
     stats = stats.select(*[F.col(f"{c}_center") for c in cols],
                          *[F.when(F.col(f"{c}_scale") > 0, F.col(f"{c}_scale")).otherwise(F.lit(1.0)).alias(f"{c}_scale")
                            for c in cols])
-    return _apply(df, stats, cols), stats
+    return apply_scale(df, stats, cols), stats
 
 
 def robust_scale(df: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +52,11 @@ def robust_scale(df: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFra
         *[F.max(F.when(F.col("column") == c, F.when(spread > 0, spread).otherwise(F.lit(1.0))))
           .alias(f"{c}_scale") for c in cols],
     )
-    return _apply(df, stats, cols), stats
+    return apply_scale(df, stats, cols), stats
 
 
-def _apply(df: DataFrame, stats: DataFrame, cols: Sequence[str]) -> DataFrame:
+def apply_scale(df: DataFrame, stats: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """(x - center) / scale with fitted statistics."""
     # ``stats`` is a single row, attached to every customer.
     joined = df.crossJoin(F.broadcast(stats))
     keep = [c for c in df.columns if c not in cols]

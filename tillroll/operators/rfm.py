@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +32,26 @@ def customer_activity(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                       F.sum("revenue").alias("monetary")))
 
 
-def compute_rfm(lines: DataFrame, snapshot: _dt.date = SNAPSHOT, by: Sequence[str] = ()) -> DataFrame:
+def lines_before(lines: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+    """What each of several snapshot dates knows: a ``snapshot`` column, with the lines before that day.
+
+    Lines are first summed up per customer, invoice and period between the
+    dates, so that only these sums are repeated for the later dates.
+    """
+    known = F.filter(F.array(*[F.lit(d) for d in sorted(dates)]),
+                     lambda d: F.col("invoice_ts") < d.cast(T.TimestampNTZType()))
+    per = (lines.groupBy("customer_id", "invoice", known.alias("_known"))
+                .agg(F.max("invoice_ts").alias("invoice_ts"), F.sum("revenue").alias("revenue")))
+    return per.select(F.explode("_known").alias("snapshot"), "customer_id", "invoice", "invoice_ts", "revenue")
+
+
+def compute_rfm(lines: DataFrame, snapshot: _dt.date | Column = SNAPSHOT, by: Sequence[str] = ()) -> DataFrame:
     """Recency (floored days to the snapshot), frequency and net monetary per customer.
 
     Recency and frequency come from purchases; monetary nets returns off and can
     be negative.  Customers with only returns are dropped.  ``by`` scores
-    customers separately within each value of those columns.
+    customers separately within each value of those columns; ``snapshot`` may
+    be one of them.
     """
     activity = customer_activity(lines, by).where(F.col("frequency") > 0)
     return activity.select(
@@ -96,6 +110,27 @@ def assign_rule_segments(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segment", rule_segment())
 
 
-def rule_segments(lines: DataFrame, snapshot: _dt.date = SNAPSHOT, by: Sequence[str] = ()) -> DataFrame:
+def rule_segments(lines: DataFrame, snapshot: _dt.date | Column = SNAPSHOT, by: Sequence[str] = ()) -> DataFrame:
     """Clean lines to scored customers with their rule segment."""
     return assign_rule_segments(score_quintiles(compute_rfm(lines, snapshot, by), by))
+
+
+def segment_transitions(lines: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+    """Customers who moved from one rule segment to another between consecutive snapshots.
+
+    Everything known before a date counts at it, and at the last date all
+    lines.  Customers without purchases at the previous date come from 'New'.
+    ``row_pct`` is the share among the customers of the same origin.
+    """
+    *earlier, last = sorted(dates)
+    known = lines_before(lines, earlier).unionByName(
+        lines.select(F.lit(last).alias("snapshot"), "customer_id", "invoice", "invoice_ts", "revenue"))
+    scored = rule_segments(known, F.col("snapshot"), by=["snapshot"])
+    # Purchases are never forgotten, so a customer's previous row is the previous snapshot.
+    history = Window.partitionBy("customer_id").orderBy("snapshot")
+    moves = scored.select("snapshot", F.coalesce(F.lag("segment").over(history), F.lit("New")).alias("segment_from"),
+                          F.col("segment").alias("segment_to"))
+    counts = (moves.where(F.col("snapshot") > min(dates)).groupBy("snapshot", "segment_from", "segment_to")
+                   .agg(F.count(F.lit(1)).alias("customers")))
+    origin = F.sum("customers").over(Window.partitionBy("snapshot", "segment_from"))
+    return counts.withColumn("row_pct", F.col("customers") * 100.0 / origin)

@@ -90,6 +90,41 @@ def returns_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def match_returns(lines: DataFrame) -> DataFrame:
+    """Each return line with the customer's latest purchase of the same product up to then.
+
+    Purchases and returns of a customer and stock code are read once in time
+    order (at equal times purchases first, by invoice), and each return takes
+    the last purchase seen.  Returns without one keep nulls.
+    """
+    bought = F.when(is_purchase() & F.col("stock_code").isNotNull(), F.struct("invoice", "invoice_ts"))
+    so_far = (Window.partitionBy("customer_id", "stock_code").orderBy("invoice_ts", is_return(), "invoice")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = lines.withColumn("_match", F.last(bought, ignorenulls=True).over(so_far)).where(is_return())
+    away = F.col("invoice_ts") - F.col("_match.invoice_ts")
+    return matched.select(
+        "invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "customer_id",
+        F.col("_match.invoice").alias("purchase_invoice"), F.col("_match.invoice_ts").alias("purchase_ts"),
+        F.extract(F.lit("DAY"), away).cast(T.IntegerType()).alias("days_to_return"))
+
+
+def product_return_rates(lines: DataFrame, min_units: int = 100) -> DataFrame:
+    """Units and value returned of each product as a share of what was sold, from ``min_units`` sold units on."""
+    def total(value: str, which: Column, kind: T.DataType) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(value))), F.lit(0)).cast(kind)
+
+    per = lines.where(F.col("description").isNotNull()).groupBy("description").agg(
+        total("quantity", is_purchase(), T.LongType()).alias("units_sold"),
+        (-total("quantity", is_return(), T.LongType())).alias("units_returned"),
+        total("revenue", is_purchase(), MONEY).alias("value_sold"),
+        (-total("revenue", is_return(), MONEY)).cast(MONEY).alias("value_returned"))
+    return per.where(F.col("units_sold") >= min_units).select(
+        "description", "units_sold", "units_returned",
+        pct(F.col("units_returned"), F.col("units_sold")).alias("unit_return_pct"),
+        "value_sold", "value_returned",
+        pct(F.col("value_returned"), F.col("value_sold")).alias("value_return_pct"))
+
+
 def monthly_return_rate(lines: DataFrame) -> DataFrame:
     """Returned value as % of purchase revenue per month of the purchase range.
 

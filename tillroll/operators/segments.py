@@ -215,6 +215,13 @@ def segment_drilldown(lines: DataFrame, customers: DataFrame, chosen: str = "Cha
     return kpi.unionByName(products).unionByName(people)
 
 
+def segment_customers(customers: DataFrame, chosen: str | None = None, label: str = "cluster_label") -> DataFrame:
+    """The customers of one label, or of all, ranked within it by monetary value."""
+    members = customers if chosen is None else customers.where(F.col(label) == F.lit(chosen))
+    ranked = rank_rows(members, [F.col("monetary").desc(), F.col("customer_id").asc()], [label], rank_col="rank")
+    return ranked.select(label, "rank", "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment")
+
+
 def segment_histograms(df: DataFrame, label: str = "cluster_label", bins: int = 40) -> DataFrame:
     """Per label and metric, customers per equal-width bin between the label's min and max."""
     long = _metrics_long(df, label)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.constants import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, RULE_SEGMENTS
+from tillroll.constants import MIN_SUPPORT
 from tillroll.operators import baskets, rfm
-from tillroll.operators.sales import purchases
 from tillroll.plans.inputs import clean_lines, layer_root
 from tillroll.plans.stages import basket_stage
 from tillroll.sources import layers
@@ -50,25 +49,21 @@ def rule_kpis(spark: SparkSession, folder: str, min_lift: float = 1.5) -> DataFr
     return baskets.rule_kpis(filter_rules(spark, folder, min_lift))
 
 
-def segment_basket_rules(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT,
-                         min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
-                         min_count: int = 2) -> DataFrame:
-    """Association rules mined separately within each rule segment's baskets.
+def top_rules_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty strongest association rules by support, by confidence and by lift."""
+    rules = basket_rules(spark, folder)
+    by_support, by_confidence, by_lift = (
+        baskets.top_rules(rules, 20, metric).select(F.lit(metric).alias("metric"), "*")
+        for metric in ("support", "confidence", "lift"))
+    return by_support.unionByName(by_confidence).unionByName(by_lift)
 
-    Each segment's baskets are mined on their own, with N the segment's
-    basket count, one loop step per segment of the fixed segment list.  An
-    itemset must also recur in at least ``min_count`` baskets: in a segment
-    of fewer than 50 baskets a 2% threshold is a single basket, which would
-    make every subset of every basket frequent.
-    """
+
+def segment_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that each rule segment's customers buy together, in at least 2% of the segment's baskets."""
     lines = clean_lines(spark, folder)
-    seg = rfm.rule_segments(lines).select("customer_id", "segment")
-    owners = purchases(lines).select("invoice", "customer_id").distinct().join(seg, "customer_id")
-    tagged = baskets.build_baskets(lines).join(owners.select("invoice", "segment").distinct(), "invoice").cache()
-    out = None
-    for name in RULE_SEGMENTS:
-        _, rules = baskets.mine_rules(tagged.where(F.col("segment") == name), min_support, min_confidence,
-                                      min_lift, min_count)
-        part = rules.select(F.lit(name).alias("segment"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return baskets.product_pairs(lines, rfm.rule_segments(lines))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products each customer may want next, by the stored association rules."""
+    return baskets.recommend_products(clean_lines(spark, folder), basket_rules(spark, folder))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.constants import SNAPSHOT
 from tillroll.operators import cleaning, distributions, quality, rfm, sales, segments
-from tillroll.plans.inputs import clean_lines, raw_lines
-from tillroll.sources.tables import load_exclusions, read_invoice_lines, table_path
+from tillroll.plans.inputs import clean_lines, layer_root, raw_lines
+from tillroll.sources import layers
+from tillroll.sources.tables import conform_lines, load_exclusions, read_invoice_lines, table_path
 
 
 # --- raw-line quality ------------------------------------------------------
@@ -55,9 +56,16 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines that break the ingest schema, with the first rule each breaks."""
-    raw = read_invoice_lines(spark, table_path(folder, "invoice_lines"))
-    return cleaning.quarantine_invalid_lines(raw)
+    """Raw lines that break the ingest schema, with the first rule each breaks.
+
+    They are stored as table ``quarantined_lines``; the valid lines are
+    cleaned into ``transactions_clean_valid``.
+    """
+    raw, root = read_invoice_lines(spark, table_path(folder, "invoice_lines")), layer_root(spark, folder)
+    layers.write_table(cleaning.quarantine_invalid_lines(raw), root, "quarantined_lines")
+    valid = cleaning.clean_transactions(conform_lines(cleaning.valid_lines(raw)), load_exclusions(spark, folder))
+    layers.write_table(valid, root, "transactions_clean_valid", sort_within=["invoice_ts"])
+    return layers.read_table(spark, root, "quarantined_lines")
 
 
 # --- sales -------------------------------------------------------------------
@@ -97,6 +105,16 @@ def monthly_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_return_rate(clean_lines(spark, folder))
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Return lines with the purchase they go back to and the days in between."""
+    return sales.match_returns(clean_lines(spark, folder))
+
+
+def product_return_rates(spark: SparkSession, folder: str, min_units: int = 100) -> DataFrame:
+    """Returned units and value of each product as a share of sales, for products that sell."""
+    return sales.product_return_rates(clean_lines(spark, folder), min_units)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each first-purchase month cohort buying in each later month."""
     return sales.cohort_retention(clean_lines(spark, folder))
@@ -214,6 +232,14 @@ def segment_migration(spark: SparkSession, folder: str, before: _dt.date = _dt.d
                  .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 
 
+QUARTERS = [_dt.date(2022 + (month - 1) // 12, (month - 1) % 12 + 1, 10) for month in range(3, 25, 3)]
+
+
+def rfm_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between rule segments from one quarterly snapshot to the next."""
+    return rfm.segment_transitions(clean_lines(spark, folder), QUARTERS)
+
+
 def segment_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly purchase revenue and orders per rule segment, months filled with zero."""
     lines = clean_lines(spark, folder)

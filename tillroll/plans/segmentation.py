@@ -207,3 +207,8 @@ def segment_drilldown(spark: SparkSession, folder: str, chosen: str = "Champions
 def segment_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per equal-width bin of R, F, M within each label, 40 bins."""
     return segments.segment_histograms(customer_view(spark, folder), "cluster_label", 40)
+
+
+def segment_customers(spark: SparkSession, folder: str, label: str | None = None) -> DataFrame:
+    """Customers of each segment (or of one) with RFM values, score code and rule segment, best first."""
+    return segments.segment_customers(customer_view(spark, folder), label)
