@@ -48,8 +48,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, partition_by: Se
         F.when(F.col("_h_min") == F.col("_h_max"), F.col("_h_min") + 0.5).otherwise(F.col("_h_max")).alias("_h_hi"),
     )
     lo, hi = F.col("_h_lo"), F.col("_h_hi")
-    # One range row per group; with no groups it is a single row attached to every value.
-    binned = vals.join(ranges, groups, "inner") if groups else vals.crossJoin(F.broadcast(ranges))
+    # One range row per group (a label and metric), or a single row attached to every value.
+    binned = vals.join(F.broadcast(ranges), groups) if groups else vals.crossJoin(F.broadcast(ranges))
     binned = binned.withColumn(
         "bin",
         F.when(F.col("_h_min") == F.col("_h_max"), F.lit(1)).otherwise(_bin_of(F.col("_h_x"), lo, hi, bins)),

@@ -10,14 +10,17 @@ from tillroll.constants import LINE_COLUMNS
 from tillroll.functions.columns import is_return
 
 
-def dataset_overview(lines: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def dataset_overview(lines: DataFrame, approximate: bool = False, log2_buckets: int = 14) -> DataFrame:
     """Row count, time range and distinct invoices, stock codes, customers and countries.
 
-    ``approximate=True`` uses HyperLogLog++ sketches (relative standard
-    deviation ``rsd``), which merge map-side and never shuffle the raw values.
+    ``approximate=True`` uses HyperLogLog sketches of ``2 ** log2_buckets``
+    buckets (about 1% error), which merge map-side and never shuffle the raw
+    values.
     """
     def distinct(c: str):
-        return (F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)).cast(T.LongType())
+        if approximate:
+            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_buckets)), F.lit(0)).cast(T.LongType())
+        return F.count_distinct(c).cast(T.LongType())
 
     return lines.agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("rows"),

@@ -79,18 +79,12 @@ def segment_box_stats(df: DataFrame, label: str = "cluster_label") -> DataFrame:
     fences = quarts.select(label, "metric", "q1", "median", "q3",
                            (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
                            (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
-    joined = long.join(fences, [label, "metric"], "inner")
-    whiskers = joined.groupBy(label, "metric").agg(
-        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_uf"), F.col("v"))).alias("upper_whisker"),
-    )
-    outliers = joined.join(whiskers.select(label, "metric", "lower_whisker", "upper_whisker"), [label, "metric"])
-    counts = outliers.groupBy(label, "metric").agg(
-        F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
-         .cast(T.LongType()).alias("outliers"))
-    return whiskers.join(counts, [label, "metric"]).select(
-        label, "metric", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    # One fence row per label and metric.  A value beyond the whiskers is one beyond the fences.
+    v, joined = F.col("v"), long.join(F.broadcast(fences), [label, "metric"])
+    return joined.groupBy(label, "metric", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("_uf"), v)).alias("upper_whisker"),
+        F.count_if((v < F.col("_lf")) | (v > F.col("_uf"))).cast(T.LongType()).alias("outliers"))
 
 
 def segment_score_means(df: DataFrame, label: str = "cluster_label") -> DataFrame:

@@ -153,7 +153,7 @@ def customer_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segment labels present, in value-tier order."""
-    return segments.order_segments(customer_view(spark, folder), "cluster_label")
+    return segments.order_segments(customer_segments_fixed(spark, folder), "cluster_label")
 
 
 def segment_summary_fixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +168,7 @@ def segment_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of R, F, M per label."""
-    return segments.segment_box_stats(customer_view(spark, folder), "cluster_label")
+    return segments.segment_box_stats(customer_segments_fixed(spark, folder), "cluster_label")
 
 
 def segment_score_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def segment_score_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_z_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Label means of R, F, M and their z-scores across labels."""
-    return segments.segment_z_profile(customer_view(spark, folder), "cluster_label")
+    return segments.segment_z_profile(customer_segments_fixed(spark, folder), "cluster_label")
 
 
 def segment_crosstab(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,24 +189,24 @@ def segment_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten products by purchase revenue within each label."""
     lines = clean_lines(spark, folder)
-    return segments.top_products_per_segment(lines, view_of(lines), "cluster_label", 10)
+    return segments.top_products_per_segment(lines, segments_fixed(lines), "cluster_label", 10)
 
 
 def top_products_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The per-segment top-ten products laid out as rank by segment label."""
     lines = clean_lines(spark, folder)
-    return segments.top_products_matrix(segments.top_products_per_segment(lines, view_of(lines), "cluster_label", 10))
+    return segments.top_products_matrix(segments.top_products_per_segment(lines, segments_fixed(lines), "cluster_label", 10))
 
 
 def segment_drilldown(spark: SparkSession, folder: str, chosen: str = "Champions") -> DataFrame:
     """One label's KPIs, customers by monetary and top fifteen products, as one long table."""
     lines = clean_lines(spark, folder)
-    return segments.segment_drilldown(lines, view_of(lines), chosen, "cluster_label", 15)
+    return segments.segment_drilldown(lines, segments_fixed(lines), chosen, "cluster_label", 15)
 
 
 def segment_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per equal-width bin of R, F, M within each label, 40 bins."""
-    return segments.segment_histograms(customer_view(spark, folder), "cluster_label", 40)
+    return segments.segment_histograms(customer_segments_fixed(spark, folder), "cluster_label", 40)
 
 
 def segment_customers(spark: SparkSession, folder: str, label: str | None = None) -> DataFrame:

@@ -188,13 +188,13 @@ def run_all_stages(spark: SparkSession, folder: str, stage: str = "all", start_f
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the fixed-centroid customer view, with the stored rule count."""
     from tillroll.plans.inputs import clean_lines
-    from tillroll.plans.segmentation import view_of
+    from tillroll.plans.segmentation import segments_fixed
 
     root = ensure_stages(spark, folder, "ingest")
     if not layers.table_exists(spark, root, "basket_rules"):
         run_stage(spark, "basket", folder, root)
     rules = layers.read_table(spark, root, "basket_rules", optional=True)
-    return segments.overview_kpis(view_of(clean_lines(spark, folder)), rules, "cluster_label")
+    return segments.overview_kpis(segments_fixed(clean_lines(spark, folder)), rules, "cluster_label")
 
 
 def write_eda_reports(spark: SparkSession, folder: str) -> DataFrame:
