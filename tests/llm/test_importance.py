@@ -43,6 +43,24 @@ def test_unlabelled_documents_are_told_apart(corpus):
     assert sorted(map(str, (r.doc_id for r in chosen.collect()))) == sorted(str(r.doc_id) for r in report if r.kept)
 
 
+def test_rare_insults_are_told_from_few_labels(spark):
+    """Made-up texts of common words; one in eight has a few insults, and 300 of 900 are labelled."""
+    rng = np.random.default_rng(8)
+    words, insults = [f"w{i}" for i in range(300)], "dolt oaf twit clod dunce lout boor cad".split()
+    rows = []
+    for i in range(900):
+        own = rng.choice(words, rng.integers(30, 200)).tolist()
+        if i % 8 == 0:
+            own[::40] = rng.choice(insults, len(own[::40])).tolist()
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 8 == 0)) for i in range(0, 900, 3)], "doc_id int, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in importance_sample(docs, labels).report().collect()}
+    held_out = [i for i in range(900) if i % 3]
+    assert np.mean([kept[i] for i in held_out if i % 8 == 0]) < 0.1
+    assert np.mean([kept[i] for i in held_out if i % 8]) > 0.95
+
+
 def test_without_labels_or_rows(corpus):
     docs, labels, rows = corpus
     assert importance_sample(docs, labels.limit(0)).report().where("kept").count() == len(rows)

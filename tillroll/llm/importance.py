@@ -1,7 +1,8 @@
 """Choose the documents that look like a target text, by importance resampling.
 
 Two models of hashed n-grams are counted, one of all documents and one of
-documents labelled good.  A document's importance weight is the logarithm of
+documents labelled good.  Each document counts an n-gram once, so that one
+that repeats itself says no more than others.  A document's importance weight is the logarithm of
 the ratio of the two models over its n-grams, divided by the square root of
 their number so that long and short texts compare.  The documents kept are a
 sample without replacement: the k largest weights after adding Gumbel noise.
@@ -25,7 +26,7 @@ MAX_LABELS = 40_000
 # A document counts as if it had this many further n-grams that say nothing.
 PRIOR_GRAMS = 5
 # Buckets whose count differs from the expected one by fewer standard deviations say nothing.
-LEAST_DEVIATIONS = 4.0
+LEAST_DEVIATIONS = 3.5
 # Gumbel noise is added to the weight times this; the larger, the less is left to chance.
 SHARPNESS = 1_000.0
 
@@ -56,12 +57,15 @@ def _log_ratio(every: np.ndarray, target: np.ndarray) -> np.ndarray:
     middle = order[np.searchsorted(np.cumsum(every[order]), every.sum() / 2)]
     expected = every * target[middle] / max(every[middle], 1)
     ratio = np.log((target + 1) / (expected + 1))
-    ratio[np.abs(target - expected) < LEAST_DEVIATIONS * np.sqrt(expected + 1)] = 0
+    # Twice the log-likelihood ratio of a Poisson count is the square of its deviations, also for rare n-grams.
+    present = np.where(target > 0, target, 1)
+    squared = 2 * (target * np.log(present / np.maximum(expected, 1e-9)) - target + expected)
+    ratio[squared < LEAST_DEVIATIONS**2] = 0
     return ratio
 
 
 def _count(good_keys: np.ndarray):
-    """Bucket counts of a task's documents: in all of them and in the good ones."""
+    """For each bucket, the number of a task's documents that have it: of all and of the good ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
@@ -69,8 +73,10 @@ def _count(good_keys: np.ndarray):
             for piece in pieces(batch, "text"):
                 grams, first = _buckets(piece.column("text"))
                 good = np.isin(piece.column("key").to_numpy(), good_keys)
+                text = np.repeat(np.arange(len(good)), np.diff(first))
+                text, grams = np.divmod(np.unique(text << BUCKET_BITS | grams), total.shape[1])
                 total[0] += np.bincount(grams, minlength=total.shape[1])
-                total[1] += np.bincount(grams[np.repeat(good, np.diff(first))], minlength=total.shape[1])
+                total[1] += np.bincount(grams[good[text]], minlength=total.shape[1])
         some = np.flatnonzero(total[0])
         for part in np.array_split(some, max(1, len(some) // 50_000)):
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, total[:, part])], ["bucket", "every", "target"])
