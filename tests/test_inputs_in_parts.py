@@ -19,3 +19,12 @@ def test_all_sheets_and_part_files_are_read(spark, data_root, tmp_path):
     more = lines.limit(50).withColumn("invoice", F.concat(F.lit("9"), "invoice"))
     more.write.mode("append").parquet(f"{tmp_path}/invoice_lines.parquet")
     assert streams.stream_clean_lines(spark, str(tmp_path)).count() == reports.clean_transactions(spark, str(tmp_path)).count()
+
+
+def test_streams_without_purchases_give_no_rows(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
+    lines.where(F.col("invoice").startswith("C")).write.parquet(f"{tmp_path}/returns/invoice_lines.parquet")
+    lines.limit(0).write.parquet(f"{tmp_path}/empty/invoice_lines.parquet")
+    for folder in ("returns", "empty"):
+        for stream in (streams.stream_monthly_revenue, streams.stream_customer_rfm):
+            assert stream(spark, f"{tmp_path}/{folder}").count() == 0

@@ -61,12 +61,12 @@ def test_streams_survive_restart_and_equal_batch(spark, odd):
     assert spark.read.schema(streams.SILVER_SCHEMA).parquet(silver).count() == expected.count()
 
     streams.monthly_revenue_stream(spark, silver, work, f"{work}/ckpt/monthly").awaitTermination()
-    monthly = streams.read_state(spark, work, "monthly_revenue", ["month_end"]).select("month_end", "revenue", "orders")
+    monthly = streams.read_state(spark, work, "monthly_revenue", streams.MONTHLY_SCHEMA).select("month_end", "revenue", "orders")
     batch_monthly = sales.monthly_trends(expected).where(F.col("orders") > 0)
     assert_same_rows(rows_of(monthly.toPandas()), rows_of(batch_monthly.toPandas()))
 
     streams.customer_rfm_stream(spark, silver, work, f"{work}/ckpt/rfm").awaitTermination()
-    state = streams.read_state(spark, work, "customer_rfm_state", ["customer_id"]).where(F.col("frequency") > 0)
+    state = streams.read_state(spark, work, "customer_rfm_state", streams.CUSTOMER_SCHEMA).where(F.col("frequency") > 0)
     batch = rfm.customer_activity(expected).where(F.col("frequency") > 0).select(
         "customer_id", "last_purchase_ts", "frequency", "monetary")
     assert_same_rows(rows_of(state.select("customer_id", "last_purchase_ts", "frequency", "monetary").toPandas()),

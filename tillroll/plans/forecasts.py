@@ -22,7 +22,6 @@ CENTRES = ["centre_recency", "centre_frequency", "centre_monetary"]
 def fit_segment_model(customers: DataFrame, k: int = CHOSEN_K, seed: int = SEED) -> DataFrame:
     """K-Means segments as a table: per cluster its label and centre, and the feature scales of the fit."""
     feats, scales = features.prepare_features(customers)
-    feats = feats.cache()
     centres, _ = clustering.fit_kmeans(feats, k, seed)
     names = clustering.label_clusters(clustering.cluster_profile(customers, clustering.assign_clusters(feats, centres)))
     table = customers.sparkSession.createDataFrame(

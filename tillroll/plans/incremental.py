@@ -37,7 +37,12 @@ def new_clean_lines(batch: DataFrame, silver: DataFrame | None, patterns: Sequen
                     country: str = HOME_COUNTRY) -> DataFrame:
     """Distinct clean lines of a raw batch that the silver table does not hold yet."""
     fresh = clean_transactions(conform_lines(batch), patterns, country)
-    return fresh if silver is None else _null_safe_anti(fresh, silver, LINE_COLUMNS)
+    if silver is None:
+        return fresh
+    # Equal lines have equal times, so only the batch's own time range of the silver table is read.
+    ends = batch.agg(F.min("invoice_ts").cast("string"), F.max("invoice_ts").cast("string")).first()
+    same_time = F.col("invoice_ts").isNull() | F.col("invoice_ts").between(*[F.lit(t).cast("timestamp_ntz") for t in ends])
+    return _null_safe_anti(fresh, silver.where(same_time), LINE_COLUMNS)
 
 
 def merge_into_silver(spark: SparkSession, batch: DataFrame, patterns: Sequence[str], root: str,

@@ -14,6 +14,7 @@ from tillroll.constants import CHOSEN_K, K_RANGE, SEED
 from tillroll.operators import cluster_quality as quality
 from tillroll.operators import clustering, features, rfm, segments
 from tillroll.plans.inputs import clean_lines, layer_root
+from tillroll.session import cut_lineage
 from tillroll.sources import layers
 
 # Four fixed centroids in (f_recency, f_frequency, f_monetary) space:
@@ -49,7 +50,7 @@ def assign_fixed_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_quality_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Validity scores of the fixed-centroid clustering; inertia is measured to the given centroids."""
-    feats = rfm_features(spark, folder).cache()
+    feats = cut_lineage(rfm_features(spark, folder))
     labels = clustering.assign_clusters(feats, FIXED_CENTROIDS)
     stats = quality.cluster_quality(feats, labels, centers=None, silhouette="exact")
     inertia = labels.agg(F.sum("dist2").alias("inertia"))
@@ -59,7 +60,7 @@ def cluster_quality_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 def silhouette_sampled(spark: SparkSession, folder: str, probes: int = 2000, seed: int = 0) -> DataFrame:
     """Silhouette of the fixed-centroid clustering estimated from hash-chosen probe customers."""
-    feats = rfm_features(spark, folder).cache()
+    feats = cut_lineage(rfm_features(spark, folder))
     labels = clustering.assign_clusters(feats, FIXED_CENTROIDS)
     return quality.silhouette_sampled(feats, labels, probes, seed)
 
@@ -74,6 +75,7 @@ def k_sweep(spark: SparkSession, folder: str, k_range=K_RANGE, seed: int = SEED,
     feats = rfm_features(spark, folder).cache()
     fits = clustering.fit_kmeans_runs(feats, list(k_range), seed, n_init)
     metrics = quality.sweep_quality(feats, {k: fits[k][0] for k in k_range})
+    feats.unpersist()
     if (tuple(k_range), seed, n_init) != (tuple(K_RANGE), SEED, 10):
         return metrics
     root = layer_root(spark, folder)
@@ -100,7 +102,6 @@ def kmeans_segments(rfm_table: DataFrame, scaler: str = "standard", k: int = CHO
                     n_init: int = 10) -> DataFrame:
     """customer_segments from K-Means on signed-log, scaled RFM."""
     feats, _ = features.prepare_features(rfm_table, scaler=scaler)
-    feats = feats.cache()
     centers, _ = clustering.fit_kmeans(feats, k, seed, n_init)
     return _labelled(rfm_table, feats, centers)
 

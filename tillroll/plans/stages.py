@@ -68,12 +68,15 @@ def segment(spark: SparkSession, root: str, k: int = CHOSEN_K, seed: int = SEED,
 
 def mine(spark: SparkSession, root: str, min_support: float = MIN_SUPPORT,
          min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT) -> DataFrame:
-    """Mine association rules from the silver purchase baskets and write ``basket_rules``."""
+    """Mine association rules from the silver purchase baskets and write them with their itemsets."""
     silver = layers.read_table(spark, root, "transactions_clean")
     basket_table = baskets.build_baskets(silver).cache()
-    _, rules = baskets.mine_rules(basket_table, min_support, min_confidence, min_lift)
-    layers.write_table(rules, root, "basket_rules")
+    n = basket_table.count()
+    # The rules read the itemsets three times; stored, they are mined once.
+    layers.write_table(baskets.frequent_itemsets(basket_table, min_support, n_baskets=n), root, "basket_itemsets")
     basket_table.unpersist()
+    itemsets = layers.read_table(spark, root, "basket_itemsets")
+    layers.write_table(baskets.association_rules(itemsets, max(n, 1), min_confidence, min_lift), root, "basket_rules")
     return layers.read_table(spark, root, "basket_rules")
 
 

@@ -49,7 +49,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly revenue stream on the streamed silver lines and return its rows."""
     paths = run_clean_stream(spark, folder)
     streams.monthly_revenue_stream(spark, paths["silver"], paths["gold"], paths["monthly_ckpt"]).awaitTermination()
-    return streams.read_state(spark, paths["gold"], "monthly_revenue", ["month_end"]).select(
+    return streams.read_state(spark, paths["gold"], "monthly_revenue", streams.MONTHLY_SCHEMA).select(
         "month_end", "revenue", "orders")
 
 
@@ -57,5 +57,5 @@ def stream_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Run the customer RFM stream on the streamed silver lines and return customers with a purchase."""
     paths = run_clean_stream(spark, folder)
     streams.customer_rfm_stream(spark, paths["silver"], paths["gold"], paths["rfm_ckpt"]).awaitTermination()
-    state = streams.read_state(spark, paths["gold"], "customer_rfm_state", ["customer_id"])
+    state = streams.read_state(spark, paths["gold"], "customer_rfm_state", streams.CUSTOMER_SCHEMA)
     return state.where(F.col("frequency") > 0).select("customer_id", "last_purchase_ts", "frequency", "monetary")

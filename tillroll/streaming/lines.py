@@ -67,9 +67,18 @@ def _change_sink(root: str, name: str, keys: Sequence[str]):
     return sink
 
 
-def read_state(spark: SparkSession, root: str, table: str, keys: Sequence[str]) -> DataFrame | None:
-    """Current rows of a streamed aggregate: the latest value written for each key."""
-    return layers.read_latest(spark, root, table, list(keys))
+MONTHLY_SCHEMA = "month_end date, revenue decimal(38,3), orders bigint"
+CUSTOMER_SCHEMA = "customer_id bigint, last_purchase_ts timestamp_ntz, frequency bigint, monetary decimal(38,3)"
+
+
+def read_state(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """Current rows of a streamed aggregate: the latest value written for each key, the first column.
+
+    There are no rows before the stream has had a line to count.
+    """
+    key = schema.split()[0]
+    state = layers.read_latest(spark, root, table, [key])
+    return spark.createDataFrame([], schema) if state is None else state
 
 
 def monthly_revenue_stream(spark: SparkSession, silver_dir: str, root: str, checkpoint_dir: str,
