@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillroll.llm.personal_data import KINDS, estimate, find_personal_data, mask_personal_data, plain_spans
+from tillroll.llm.personal_data import KINDS, estimate, find_personal_data, mask_personal_data, plain_spans, proposed_spans
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -55,6 +55,18 @@ def test_reliability_is_recovered_without_labels():
     assert np.mean((likely[which.reshape(-1)] > 0.5) == truth) > 0.9
 
 
+def test_long_codes_are_proposed_whole():
+    for code in ("Ab3_" * 100, "x" * 150 + "7" + "y" * 20, "k9" * 50_000):
+        assert [s[:3] for s in proposed_spans(f"key: {code}.", [])] == [(KINDS.index("secret"), 5, 5 + len(code))]
+    assert proposed_spans("letters-" * 100, []) == []
+
+
+def test_long_codes_are_masked(spark):
+    texts = [f'token = "{k:0342x}"' for k in range(10**400, 10**400 + 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.text for r in mask_personal_data(docs).collect()} == {'token = "[SECRET]"'}
+
+
 def test_spans_and_masks(spark):
     texts = TEXTS + [f'say token = "{k:040x}" here' for k in range(10**40, 10**40 + 50)] + ["x-ray " * 5 + "abcdefghijklmnopqrstuvwxyz-1"]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id int, text string, spans string")

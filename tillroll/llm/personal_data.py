@@ -26,10 +26,11 @@ _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DIGIT = re.compile("[0-9]")
 # Looser shapes: national phone numbers, long mixed codes, addresses that spell out the signs.
 _PROPOSED = {
     "phone": re.compile(r"(?<![0-9+])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,99}[0-9])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9_-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"),
     "email": re.compile(r"(?<![a-z0-9.])[a-z0-9.]{2,40} ?[\[(]at[\])] ?[a-z0-9-]{2,40}(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,10}"),
 }
 # Words that announce each kind, in the languages of the corpus.
@@ -88,6 +89,8 @@ def proposed_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
     for kind, pattern in _PROPOSED.items():
         for m in pattern.finditer(text):
             start, end = m.span()
+            if kind == "secret" and not _DIGIT.search(m[0]):
+                continue
             if any(a < end and start < b for a, b in taken):
                 continue
             taken.append((start, end))
@@ -105,7 +108,7 @@ def proposed_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
 
 
 def _may_hold(text: str) -> bool:
-    return "@" in text or "(at)" in text or "[at]" in text or re.search("[0-9]", text) is not None
+    return "@" in text or "(at)" in text or "[at]" in text or _DIGIT.search(text) is not None
 
 
 def spans_in(text: str | None) -> list[tuple[int, int, int, int]]:
