@@ -21,6 +21,16 @@ def test_all_sheets_and_part_files_are_read(spark, data_root, tmp_path):
     assert streams.stream_clean_lines(spark, str(tmp_path)).count() == reports.clean_transactions(spark, str(tmp_path)).count()
 
 
+def test_streams_read_a_replaced_file_again(spark, data_root, tmp_path):
+    table = tmp_path / "invoice_lines.parquet"
+    lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet").toPandas()
+    shutil.copy(f"{data_root}/sf0.001/code_exclusions.parquet", tmp_path)
+    for n in (len(lines) // 2, len(lines)):
+        lines.head(n).to_parquet(table, coerce_timestamps="us")
+        expected = reports.clean_transactions(spark, str(tmp_path)).count()
+        assert [streams.stream_clean_lines(spark, str(tmp_path)).count() for _ in range(2)] == [expected] * 2
+
+
 def test_streams_without_purchases_give_no_rows(spark, data_root, tmp_path):
     lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
     lines.where(F.col("invoice").startswith("C")).write.parquet(f"{tmp_path}/returns/invoice_lines.parquet")

@@ -57,9 +57,12 @@ def layer_root(spark: SparkSession, folder: str, signature: str | None = None) -
     return f"{base}/{key}-v{LAYER_VERSION}-{signature or source_signature(spark, folder)}"
 
 
-def stream_root(spark: SparkSession, folder: str) -> str:
-    """Where the streams over a data folder keep their progress: the same place when files are added."""
-    return layer_root(spark, folder, "streams")
+def stream_root(spark: SparkSession, folder: str, restarts: int = 0) -> str:
+    """Where the streams over a data folder keep their progress: the same place when files are added.
+
+    Each restart, for files that changed after they were read, has a place of its own.
+    """
+    return layer_root(spark, folder, f"streams-{restarts}" if restarts else "streams")
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
