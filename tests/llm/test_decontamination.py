@@ -86,3 +86,12 @@ def test_cut_removes_passages_and_keeps_the_rest(tables, spark):
         assert hit or left[i] == text
     assert find_passages(docs.limit(0), benchmark, cut=True).count() == 0
     assert find_passages(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
+
+
+def test_blocks_cut_items_that_share_words_whole(spark, monkeypatch):
+    said = [f"w{k}" for k in range(18)]
+    items = [(1, " ".join(said[:14])), (2, " ".join(said[4:]))]
+    docs = spark.createDataFrame([(1, f"before {' '.join(said)} after")], "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    monkeypatch.setattr("tillroll.llm.decontamination.BLOCK_BYTES", 20)
+    assert find_passages(docs, benchmark, cut=True).first().text == "before after"

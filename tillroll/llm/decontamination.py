@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.fm_index import FMIndex
-from tillroll.llm.tables import checkpointed, table
+from tillroll.llm.tables import checkpointed, table, unused_name
 from tillroll.llm.words import ALPHANUMERIC, Words, cover, pieces, runs, split_words
 
 WINDOW = 10
@@ -108,7 +108,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
     kept; an empty benchmark marks nothing.
     """
     spark = docs.sparkSession
-    schema = docs.schema if cut else None
     source = docs if cut else docs.select(id_col, text_col)
     span_type = "array<struct<start:bigint,end:bigint>>"
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
@@ -118,7 +117,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
 
     kind = source.schema[id_col].dataType.simpleString() if not cut else ""
     marked = f"`{id_col}` {kind}, n_words bigint, spans {span_type}, items array<string>"
-    found = source if cut else source.withColumns({
+    marks = unused_name(docs, "spans") if cut else "spans"
+    found = source.withColumn(marks, F.array().cast(span_type)) if cut else source.withColumns({
         "n_words": F.lit(0).cast("bigint"), "spans": F.array().cast(span_type), "items": F.array().cast("array<string>")})
     for block in range(blocks):
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -126,7 +126,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
         sent = spark.sparkContext.broadcast(Phrases([r.item for r in rows], [r.text for r in rows], window))
         last = block == blocks - 1
         if cut:
-            found = found.mapInArrow(_cutter(sent, text_col), schema)
+            found = found.mapInArrow(_cutter(sent, text_col, marks, last), docs.schema if last else found.schema)
         else:
             found = found.mapInArrow(_marker(sent, text_col, last), marked if last else found.schema)
         if not last:
@@ -140,18 +140,22 @@ def _shards(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[
             yield shard, split_words(shard.column(text_col), ALPHANUMERIC)
 
 
+def _add_hits(spans: list[list[dict]], words: Words, hit: np.ndarray) -> None:
+    """Merge the words that were hit into the spans of their texts."""
+    for text in np.unique(words.text_of[hit]) if hit.any() else ():
+        own = hit[words.first[text] : words.first[text + 1]].copy()
+        for span in spans[text]:
+            own[span["start"] : span["end"]] = True
+        spans[text] = [{"start": int(s), "end": int(e)} for s, e in zip(*runs(own), strict=True)]
+
+
 def _marker(sent, text_col: str, last: bool):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = sent.value
         for shard, words in _shards(batches, text_col):
             hit, items = _search_shard(words, phrases)
             names, spans = shard.column("items").to_pylist(), shard.column("spans").to_pylist()
-            for text in np.unique(words.text_of[hit]) if hit.any() else ():
-                a, b = words.first[text], words.first[text + 1]
-                own = hit[a:b].copy()
-                for span in spans[text]:
-                    own[span["start"] : span["end"]] = True
-                spans[text] = [{"start": int(s), "end": int(e)} for s, e in zip(*runs(own), strict=True)]
+            _add_hits(spans, words, hit)
             for text, found in items.items():
                 names[text] = sorted({phrases.items[k] for k in found} - {None} | set(names[text]))
             columns = {shard.schema.names[0]: shard.column(0), text_col: shard.column(text_col),
@@ -164,19 +168,26 @@ def _marker(sent, text_col: str, last: bool):
     return mark
 
 
-def _cutter(sent, text_col: str):
+def _cutter(sent, text_col: str, marks: str, last: bool):
+    """Collects the spans in the column ``marks``; with the last block cuts them all at once and drops the column."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, words in _shards(batches, text_col):
             hit, _ = _search_shard(words, sent.value)
-            if hit.any():
+            spans = shard.column(marks).to_pylist()
+            _add_hits(spans, words, hit)
+            if not last:
+                k = shard.schema.get_field_index(marks)
+                yield shard.set_column(k, shard.schema.field(k), pa.array(spans, shard.schema.field(k).type))
+                continue
+            shard = shard.drop_columns([marks])
+            if any(spans):
                 column = shard.column(text_col)
                 texts = column.to_pylist()
-                for text in np.unique(words.text_of[hit]):
-                    a, b = words.first[text], words.first[text + 1]
-                    at = words.offsets[text]
-                    spans = [(int(words.starts[a + s] - at), int(words.ends[a + e - 1] - at))
-                             for s, e in zip(*runs(hit[a:b]), strict=True)]
-                    texts[text] = _cut(texts[text], words.data[at : words.offsets[text + 1]].tobytes(), spans)
+                for text in (k for k, found in enumerate(spans) if found):
+                    first, at = words.first[text], words.offsets[text]
+                    places = [(int(words.starts[first + s["start"]] - at), int(words.ends[first + s["end"] - 1] - at)) for s in spans[text]]
+                    texts[text] = _cut(texts[text], words.data[at : words.offsets[text + 1]].tobytes(), places)
                 k = shard.schema.get_field_index(text_col)
                 shard = shard.set_column(k, shard.schema.field(k), pa.array(texts, column.type))
             yield shard
