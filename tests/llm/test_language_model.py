@@ -70,3 +70,31 @@ def test_probabilities_after_any_history_sum_to_one():
             line = np.array([*history, word], dtype=np.uint64)
             total += (root[word] if word < size else unknown) * math.exp(tree.gains(line, line == end)[-1])
         assert math.isclose(total, 1.0, abs_tol=1e-9), history
+
+
+def test_tables_score_like_one_tree_in_memory(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
+    own = [tokens(t) for t in texts]
+    number = {w: k for k, w in enumerate(dict.fromkeys(w for text in own for w in text))}
+    lines = [np.array([number[w] for w in text], dtype=np.uint64) for text in own]
+    train = np.concatenate([line for i, line in enumerate(lines) if i % 4 != 1])
+    keys, n = np.unique(train, return_counts=True)
+    tree = SuffixTree(keys[n >= 8], n[n >= 8], len(train), len(keys))
+    for _ in range(3):
+        found = tree.strings(train, train == number[None])
+        pairs = longer(found[-1], len(tree.levels[-1].keys), train == number[None] if len(found) == 1 else None)
+        pairs, n = np.unique(pairs[pairs >= 0], return_counts=True)
+        tree.add_level(pairs[n >= 8], n[n >= 8], 3.0, 2.0)
+    assert tree.contexts > 5
+    for i, line in enumerate(lines):
+        gain = tree.gains(line, line == number[None]).sum() / math.log(10)
+        assert math.isclose(got[i].score - got[i].base_score, gain, abs_tol=1e-6), i
+
+
+def test_rare_contexts_are_kept_in_a_large_corpus(spark):
+    texts = [("filler " * 1000)] * 1500 + ["seldom seen"] * 10 + ["seldom seen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scored = language_model.score_texts(docs, F.col("doc_id") == len(texts) - 1).where("held_out").first()
+    assert scored.score > scored.base_score + 5

@@ -1,40 +1,56 @@
-"""Score texts with a probabilistic suffix tree over words, learned from part of them."""
+"""Score texts with a probabilistic suffix tree over words, learned from part of them.
+
+The tree lies in Spark tables, so it grows with the training texts.  Texts are
+encoded in chunks.  Each chunk sends its different strings, by ranges of their
+hashes, to where all chunks' counts meet, and gets back those that are frequent.
+One chunk for each frequent string tells of which shorter ones it consists; from
+these rows the tree decides which contexts to retain.
+"""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.suffix_tree import SuffixTree, longer
+from tillroll.llm.suffix_tree import find
 from tillroll.llm.tables import checkpointed, table
 from tillroll.llm.words import SPACED_LOWER, mix, per_text_sum, pieces, split_words
 
 DEPTH = 3
-# Strings rarer than this share of the training tokens (and than a few occurrences) are not stored.
-LEAST_SHARE = 1e-5
+# Strings with fewer occurrences in training texts are not stored.
 LEAST_COUNT = 8
 LEAST_GAIN = 3.0
 PRIOR = 2.0
 CHUNK_BYTES = 16 << 20
+# Tokens whose strings of one length are counted together.
+RANGE_TOKENS = 4 << 20
 
 END = mix(np.array([0xE0D], dtype=np.uint64))[0]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    """Compressed bytes, all first ones before all second ones, as sorted values share them."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T if len(values) else values
+    return pa.compress(np.ascontiguousarray(planes).tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+    if not size:
+        return np.zeros(0, kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(-1)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk of texts: its different words, how often each is in training texts, and all tokens."""
+    """One row per chunk of texts: its different words, and all tokens as their numbers."""
     for batch in batches:
         for chunk in pieces(batch, "text", CHUNK_BYTES):
             parts, sizes = [], []
@@ -44,76 +60,206 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(words.counts + 1)
             sizes = np.concatenate(sizes)
             words, codes = np.unique(np.concatenate(parts), return_inverse=True)
-            trained = np.repeat(~chunk.column("held_out").to_numpy(zero_copy_only=False).astype(bool), sizes)
             row = {"chunk": int.from_bytes(os.urandom(7), "big"), "ids": chunk.column("id").to_pylist(),
-                   "held_out": chunk.column("held_out").to_pylist(), "sizes": sizes.tolist(), "words": words.tobytes(),
-                   "counts": np.bincount(codes[trained], minlength=len(words)).astype(np.int32).tobytes(),
-                   "codes": _pack(codes.astype(np.int32))}
-            kinds = [pa.int64(), pa.list_(chunk.column("id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()), *[pa.binary()] * 3]
+                   "held_out": chunk.column("held_out").to_pylist(), "sizes": sizes.tolist(), "tokens": len(codes),
+                   "different": len(words), "words": _pack(words), "codes": _pack(codes.astype(np.int32))}
+            kinds = [pa.int64(), pa.list_(chunk.column("id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.int64(),
+                     pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], [*row])
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word of a chunk."""
+class _Chunk:
+    """A chunk's tokens, and what it was told about its strings."""
+
+    def __init__(self, row: dict) -> None:
+        self.sizes, self.told = np.array(row["sizes"]), sorted(row.get("told") or (), key=lambda t: t["range"])
+        self.words = _unpack(row["words"], np.uint64, row["different"])
+        self.codes = _unpack(row["codes"], np.int32, row["tokens"])
+        self.tokens = self.words[self.codes]
+        self.trained = np.repeat(~np.array(row["held_out"], dtype=bool), self.sizes)
+        known, counts = self.answers(1, "counts", np.int64)
+        at = find(known, self.words)
+        self.counts = np.where(at >= 0, np.append(counts, 0)[at], 0)[self.codes]
+
+    def answers(self, length: int, *columns) -> list[np.ndarray]:
+        """The sorted strings of one length that it was told of, and the given pairs of column and type."""
+        own = [t for t in self.told if t["length"] == length]
+        wanted = [("strings", np.uint64), *zip(columns[::2], columns[1::2], strict=True)]
+        return [np.concatenate([np.zeros(0, kind), *(_unpack(t[name], kind, t["size"]) for t in own)]) for name, kind in wanted]
+
+    def strings(self, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the hash of the string from every token, and whether it is one of frequent words in one text."""
+        n, frequent, ends = len(self.tokens), self.counts >= LEAST_COUNT, self.tokens == END
+        keys, good = self.tokens, frequent
+        yield 1, keys, good
+        for length in range(2, most + 1):
+            m = max(n - length + 1, 0)
+            longer, fits = np.zeros(n, np.uint64), np.zeros(n, dtype=bool)
+            longer[:m] = mix(keys[:m] * _STEP + self.tokens[n - m :])
+            fits[:m] = good[:m] & frequent[n - m :] & ~ends[n - m - 1 : n - 1]
+            keys, good = longer, fits
+            yield length, keys, good
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Chunk]]:
     for batch in batches:
-        for chunk, words, counts in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-            words = np.frombuffer(words, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words), pa.array(np.full(len(words), chunk)), pa.array(np.arange(len(words), dtype=np.int32)),
-                 pa.array(np.frombuffer(counts, np.int32))], ["word", "chunk", "at", "n"])
-
-
-def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's tokens as hashes, which of them end a text, and as codes."""
-    codes = _unpack(row["codes"], np.int32, int(sum(row["sizes"])))
-    tokens = np.frombuffer(row["words"], np.uint64)[codes]
-    return tokens, tokens == END, codes
-
-
-def _count_strings(sent):
-    """Counts of the strings one word longer than the tree's longest, in a task's training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = sent.value
-        keys = counts = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, ends, _ = _tokens(row)
-                found = tree.strings(tokens, ends)
-                pairs = longer(found[-1], len(tree.levels[-1].keys), ends if len(found) == 1 else None)
-                pairs = pairs[(pairs >= 0) & np.repeat(~np.array(row["held_out"], bool), row["sizes"])]
-                new, n = np.unique(pairs, return_counts=True)
-                keys, where = np.unique(np.concatenate((keys, new)), return_inverse=True)
-                counts = np.bincount(where, np.concatenate((counts, n)), len(keys)).astype(np.int64)
-                if len(keys) > 2_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["string", "n"])
-                    keys = counts = np.zeros(0, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["string", "n"])
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            yield row, _Chunk(row.drop_columns(["ids"]).to_pylist()[0])
+
+
+_ASKED = {"range": pa.int64(), "length": pa.int32(), "chunk": pa.int64(), "size": pa.int64(), "strings": pa.binary(), "counts": pa.binary()}
+_COUNTED = _ASKED | {"first": pa.binary(), "n_first": pa.int64(), "total": pa.int64()}
+_VALUED = {k: _ASKED[k] for k in ("range", "length", "chunk", "size", "strings")} | {"stored": pa.binary(), "step": pa.binary()}
+_PARTS = {"length": pa.int32(), "string": pa.int64(), "n": pa.int64(), "context": pa.int64(), "seen": pa.int64(), "end": pa.int64(),
+          "last": pa.int64()}
+
+
+def _sql(columns: dict[str, pa.DataType]) -> str:
+    names = {pa.int64(): "bigint", pa.int32(): "int", pa.binary(): "binary"}
+    return ", ".join(f"`{name}` {names[kind]}" for name, kind in columns.items())
+
+
+def _ask(shortest: int, longest: int, bits: int):
+    """Every chunk's different strings and their number in training texts, one row per range of hashes."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _chunks(batches):
+            for length, keys, good in chunk.strings(longest):
+                if length < shortest:
+                    continue
+                good = good | (length == 1)
+                strings, which = np.unique(keys[good], return_inverse=True)
+                counts = np.bincount(which[chunk.trained[good]], minlength=len(strings)).astype(np.int64)
+                edges = np.searchsorted(strings >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                rows = [((length << bits) + k, length, row.column("chunk")[0].as_py(), b - a, _pack(strings[a:b]), _pack(counts[a:b]))
+                        for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if a < b]
+                yield pa.RecordBatch.from_pylist([dict(zip(_ASKED, r, strict=True)) for r in rows], pa.schema(_ASKED))
+
+    return ask
+
+
+def _count(least: int):
+    """Tells each chunk which of its strings in a range are frequent, how often they occur, and for which it comes first."""
+
+    def count(asked: pa.Table) -> pa.Table:
+        rows = asked.to_pylist()
+        every = np.concatenate([_unpack(r["strings"], np.uint64, r["size"]) for r in rows])
+        counts = np.concatenate([_unpack(r["counts"], np.int64, r["size"]) for r in rows])
+        strings, place, which = np.unique(every, return_index=True, return_inverse=True)
+        total = np.bincount(which, counts, len(strings)).astype(np.int64)[which]
+        first = np.zeros(len(every), dtype=bool)
+        first[place] = True
+        told, at = [], 0
+        for row in rows:
+            own = at + np.flatnonzero(total[at : at + row["size"]] >= least)
+            at += row["size"]
+            if len(own):
+                told.append(row | {"size": len(own), "strings": _pack(every[own]), "counts": _pack(total[own]), "first": _pack(first[own]),
+                                   "n_first": int(first[own].sum()), "total": int(total[own][first[own]].sum())})
+        return pa.Table.from_pylist(told, pa.schema(_COUNTED))
 
     return count
 
 
-def _score(sent, total: int, different: int):
+def _parts(longest: int):
+    """One row for each frequent string of two words or more, from the first chunk that has it."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk in _chunks(batches):
+            before, seen = chunk.tokens, chunk.counts
+            for length, keys, good in chunk.strings(longest):
+                if length == 1:
+                    continue
+                strings, counts, first = chunk.answers(length, "counts", np.int64, "first", np.bool_)
+                at = np.where(good, find(strings, keys), -1)
+                places = np.flatnonzero(at >= 0)
+                place = np.zeros(len(strings), np.int64)
+                place[at[places]] = places
+                own = place[first]
+                columns = [np.full(len(own), length, np.int32), strings[first].view(np.int64), counts[first], before[own].view(np.int64),
+                           seen[own], before[own + 1].view(np.int64), chunk.counts[own + length - 1]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], schema=pa.schema(_PARTS))
+                before, seen = keys, np.where(at >= 0, np.append(counts, 0)[at], 0)
+
+    return parts
+
+
+def _decide(strings: DataFrame, shorter: DataFrame | None, size: int) -> tuple[DataFrame, DataFrame]:
+    """The log-ratio ``stored`` of each string's last word to the root, and the ``step`` of each retained context.
+
+    A context is retained if its next words diverge from those of its parent
+    (the context without the first word) by at least ``LEAST_GAIN`` for each stored
+    word, in units of log-likelihood of the training text.  ``step`` is what a word
+    that is not stored after the context gains over the parent.
+    """
+    inherited = F.lit(0.0) if shorter is None else F.col("inherited")
+    if shorter is not None:
+        strings = strings.join(shorter.select(F.col("string").alias("end"), F.col("stored").alias("inherited")), "end")
+    root = F.log((F.col("last") + 1) / F.lit(float(size)))
+    told = strings.select("string", "context", "n", "seen", inherited.alias("inherited"), root.alias("root"))
+    told = told.withColumn("before", F.exp(F.col("inherited") + F.col("root")))
+    told = told.withColumn("own", (F.col("n") + PRIOR * F.col("before")) / (F.col("seen") + PRIOR))
+    sums = told.groupBy("context").agg(
+        F.max("seen").alias("seen"), F.count("*").alias("words"), F.sum("n").alias("n"), (1 - F.sum("own")).alias("rest"),
+        F.greatest(1 - F.sum("before"), F.lit(1e-12)).alias("rest_before"), F.sum(F.col("n") * F.log(F.col("own") / F.col("before"))).alias("gain"))
+    rest = F.greatest("rest", PRIOR * F.col("rest_before") / (F.col("seen") + PRIOR))
+    sums = sums.withColumn("step", F.log(rest / F.col("rest_before")))
+    gain = F.col("gain") + F.greatest(F.col("seen") - F.col("n"), F.lit(0)) * F.col("step")
+    contexts = checkpointed(sums.where(gain >= LEAST_GAIN * (F.col("words") + 1)).select("context", "step"))
+    stored = F.when(F.col("step").isNotNull(), F.log("own") - F.col("root")).otherwise(F.col("inherited"))
+    return checkpointed(told.join(contexts, "context", "left").select("string", stored.alias("stored"))), contexts
+
+
+def _value(counted: pa.Table, values: pa.Table) -> pa.Table:
+    """Tells each chunk what its frequent strings in a range are worth."""
+    string, value = values.column("string").to_numpy().view(np.uint64), values.column("value").to_numpy()
+    is_step = values.column("is_step").to_numpy().astype(bool)
+    found = {}
+    for name, own in (("stored", ~is_step), ("step", is_step)):
+        order = np.argsort(string[own])
+        found[name] = string[own][order], np.append(value[own][order], 0.0)
+    told = []
+    for row in counted.to_pylist():
+        strings = _unpack(row["strings"], np.uint64, row["size"])
+        worth = {name: known[find(keys, strings)] for name, (keys, known) in found.items()}
+        # Single words are worth nothing but as contexts.
+        kept = (worth["step"] != 0) | (row["length"] > 1)
+        told.append({k: row[k] for k in ("range", "length", "chunk")} | {"size": int(kept.sum()), "strings": _pack(strings[kept])}
+                    | {name: _pack(values[kept]) for name, values in worth.items()})
+    return pa.Table.from_pylist(told, pa.schema(_VALUED))
+
+
+def _score(longest: int, total: int, different: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = batch.slice(row, 1)
-                known = own.column("known").flatten()
-                row = own.drop_columns(["known"]).to_pylist()[0]
-                tokens, ends, codes = _tokens(row)
-                counts = np.zeros(len(row["words"]) // 8, dtype=np.int64)
-                counts[known.field("at").to_numpy()] = known.field("c").to_numpy()
-                first = np.concatenate(([0], np.cumsum(row["sizes"])))
-                base = per_text_sum(np.log10((counts + 1) / (total + different + 1))[codes], first)
-                gain = per_text_sum(sent.value.gains(tokens, ends), first) / np.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column("ids").flatten(), own.column("held_out").flatten(), pa.array(np.diff(first)),
-                     pa.array(per_text_sum((counts > 0)[codes], first)), pa.array(base), pa.array(base + gain)],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        for row, chunk in _chunks(batches):
+            gain = np.zeros(len(chunk.tokens))
+            for length, keys, good in chunk.strings(longest):
+                strings, stored, step = chunk.answers(-length, "stored", np.float64, "step", np.float64)
+                at = np.where(good, find(strings, keys), -1)
+                if length > 1:
+                    part, m = gain[length - 1 :], max(len(gain) - length + 1, 0)
+                    gain[length - 1 :] = np.where(at[:m] >= 0, np.append(stored, 0.0)[at[:m]], part + steps[:m])
+                steps = np.where(at >= 0, np.append(step, 0.0)[at], 0.0)
+            first = np.concatenate(([0], np.cumsum(chunk.sizes)))
+            base = per_text_sum(np.log10((chunk.counts + 1) / (total + different + 1)), first)
+            yield pa.RecordBatch.from_arrays(
+                [row.column("ids").flatten(), row.column("held_out").flatten(), pa.array(np.diff(first)),
+                 pa.array(per_text_sum(chunk.counts > 0, first)), pa.array(base), pa.array(base + per_text_sum(gain, first) / np.log(10))],
+                ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return score
 
 
+def _tell(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
+    """The chunks with all answers to them in the column ``told``."""
+    every = answers[0]
+    for more in answers[1:]:
+        every = every.unionByName(more, allowMissingColumns=True)
+    told = every.groupBy("chunk").agg(F.collect_list(F.struct(*(c for c in every.columns if c != "chunk"))).alias("told"))
+    return chunks.join(told, "chunk", "left")
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every text under a model of the texts that are not held out.
 
@@ -126,31 +272,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Null and empty texts consist of their end; a null ``held_out`` means no; repeated
     rows are kept and count each time.
     """
-    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     chunks = checkpointed(source.mapInArrow(
-        _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, words binary, counts binary, codes binary"))
-    words = chunks.select("chunk", "words", "counts").mapInArrow(_words, "word bigint, chunk bigint, at int, n int")
-    counts = words.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0")
-    total, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-
-    # At most 1 / LEAST_SHARE strings of each length are that frequent, so the tree has a fixed bound.
-    least = max(LEAST_COUNT, LEAST_SHARE * total)
-    frequent = counts.where(F.col("c") >= least).toArrow()
-    tree = SuffixTree(frequent["word"].to_numpy().view(np.uint64), frequent["c"].to_numpy(), total, different)
-    for _ in range(depth):
-        strings = chunks.select("held_out", "sizes", "words", "codes").mapInArrow(
-            _count_strings(spark.sparkContext.broadcast(tree)), "string bigint, n bigint")
-        found = strings.groupBy("string").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        tree.add_level(found["string"].to_numpy(), found["n"].to_numpy(), LEAST_GAIN, PRIOR)
-
-    known = words.select("word", "chunk", "at").join(counts, "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("at", "c")).alias("known"))
-    looked_up = chunks.drop("counts").join(known, "chunk", "left").withColumn(
-        "known", F.coalesce("known", F.array().cast("array<struct<at:int,c:bigint>>")))
-    scored = looked_up.mapInArrow(
-        _score(spark.sparkContext.broadcast(tree), total, different),
+        _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens bigint, different bigint, "
+                 "words binary, codes binary"))
+    tokens = chunks.agg(F.sum("tokens")).first()[0] or 0
+    bits, longest = max(6, ceil(log2(max(tokens / RANGE_TOKENS, 1)))), depth + 1
+
+    words = checkpointed(chunks.mapInArrow(_ask(1, 1, bits), _sql(_ASKED)).groupBy("range").applyInArrow(_count(1), _sql(_COUNTED)))
+    total, different = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "n_first"))).first()
+    known = words.select("range", "length", "chunk", "size", "strings", "counts")
+    strings = checkpointed(_tell(chunks, known).mapInArrow(_ask(2, longest, bits), _sql(_ASKED))
+                           .groupBy("range").applyInArrow(_count(LEAST_COUNT), _sql(_COUNTED)).drop("n_first", "total"))
+    parts = checkpointed(_tell(chunks, known, strings).mapInArrow(_parts(longest), _sql(_PARTS)))
+
+    stored, values = None, []
+    for length in range(2, longest + 1):
+        stored, contexts = _decide(parts.where(F.col("length") == length), stored, total + different + 1)
+        values += [stored.select(F.lit(length).alias("length"), "string", F.col("stored").alias("value"), F.lit(0).alias("is_step")),
+                   contexts.select(F.lit(length - 1).alias("length"), F.col("context").alias("string"), F.col("step").alias("value"),
+                                   F.lit(1).alias("is_step"))]
+    every = values[0]
+    for more in values[1:]:
+        every = every.unionByName(more)
+    place = F.shiftleft(F.col("length").cast("bigint"), bits) + F.shiftrightunsigned("string", 64 - bits)
+    worth = known.unionByName(strings.drop("first")).groupBy("range").cogroup(every.withColumn("range", place).groupBy("range")).applyInArrow(_value, _sql(_VALUED))
+    # Negative lengths keep what strings are worth apart from the counts of words.
+    scored = _tell(chunks, known, worth.withColumn("length", -F.col("length"))).mapInArrow(
+        _score(longest, total, different),
         f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                          "base_score", "score")
