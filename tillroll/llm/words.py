@@ -36,6 +36,9 @@ ALPHANUMERIC = _byte_table(lambda b: chr(b).isalnum() or b >= 0x80, lower=True)
 # Everything but ASCII white space, with and without folding A-Z.
 SPACED = _byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=False)
 SPACED_LOWER = _byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=True)
+# As before, but words also end at punctuation that ends a phrase; line ends do so too.
+PHRASE_ENDS = b".,;:!?\n\v\f\r"
+PHRASED_LOWER = _byte_table(lambda b: b not in b" \t" + PHRASE_ENDS, lower=True)
 
 # 1 for the bytes of alphanumeric words, 0 for signs and white space.
 WORD_KIND = (ALPHANUMERIC != GAP).astype(np.uint8)
