@@ -3,9 +3,10 @@
 Archives are read as text that is split wherever a line starts with the
 archive format's name, so large files are read by many tasks.  Each piece may
 begin a record or stand inside one.  The header of a piece says where the next
-record would begin; following these links from the start of each file, by
-pointer jumping, finds the true records.  The other pieces are put back into
-the payloads they come from.
+record would begin.  Each task follows these links through its part of a file;
+pointer jumping joins the parts from the start of each file, which shows where
+the true records are.  The other pieces are put back into the payloads they
+come from.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ BREAK = b"\n" + MAGIC
 CRLF = b"\r\n"
 RESPONSE, REVISIT = "response", "revisit"
 
+# So many repeated pages are sent to every task at most; more of them are joined by shuffling.
+MOST_SENT = 100_000
+
 # The digits of numbers to the base 32, as Spark writes them and as RFC 4648 does.
 SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -67,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, id_col: st
     large = told.where(F.col("size") >= least_bytes).select("id", "digest")
     first = large.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("pages")).where("pages > 1 and first is not null")
     repeats = large.join(first.drop("pages"), "digest").where(~F.col("id").eqNullSafe(F.col("first"))).distinct()
-    repeats = repeats.select(F.col("id").alias("again"), F.col("digest").alias("same"), "first")
+    repeats = checkpointed(repeats.select(F.col("id").alias("again"), F.col("digest").alias("same"), "first"))
+    repeats = F.broadcast(repeats) if repeats.count() <= MOST_SENT else repeats
     told = told.join(repeats, F.col("id").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("same")), "left")
 
     def line(name: str, value: Column) -> Column:
@@ -135,10 +140,28 @@ def _pieces(fields: dict[str, pa.DataType]):
     return pieces
 
 
-def _true_records(links: DataFrame) -> DataFrame:
+def _leaving(links: pa.Table) -> pa.Table:
+    """For each link of one part of a file, where the chain that begins with it leaves that part."""
+    rows, leaves = sorted(links.to_pylist(), key=lambda row: -row["at"]), {}
+    for row in rows:
+        leaves[row["at"]] = row["next"] = leaves.get(row["next"], row["next"])
+    return pa.Table.from_pylist(rows, links.schema)
+
+
+def _followed(links: pa.Table, entries: pa.Table) -> pa.Table:
+    """The places of one part of a file that the chains from its entries reach."""
+    following, reached = dict(zip(links.column("at").to_pylist(), links.column("next").to_pylist(), strict=True)), {}
+    for at in entries.column("at").to_pylist():
+        while at in following and at not in reached:
+            reached[at] = links.column("path")[0].as_py()
+            at = following[at]
+    return pa.table({"path": pa.array(reached.values(), pa.string()), "at": pa.array(reached, pa.int64())})
+
+
+def _reached(links: DataFrame) -> DataFrame:
     """The places (``path``, ``at``) that links (``path``, ``at``, ``next``) reach from the start of each file.
 
-    After each round twice as many records are known to follow each other.
+    After each round twice as many links are known to follow each other.
     """
     places = links.select("path", "at")
     reached, known = checkpointed(places.where("at = 0")), -1
@@ -151,6 +174,14 @@ def _true_records(links: DataFrame) -> DataFrame:
     return reached
 
 
+def _true_records(links: DataFrame) -> DataFrame:
+    """The places (``path``, ``at``) of records, given where each candidate's successor would be (``next``)."""
+    leaving = checkpointed(links.groupBy("path", "block").applyInArrow(_leaving, "path string, block bigint, at bigint, next bigint"))
+    entered = leaving.select("path", F.col("next").alias("at")).union(leaving.where("at = 0").select("path", "at")).distinct()
+    entries = leaving.join(_reached(checkpointed(leaving.join(entered, ["path", "at"]).select("path", "at", "next"))), ["path", "at"], "left_semi")
+    return checkpointed(links.groupBy("path", "block").cogroup(entries.groupBy("path", "block")).applyInArrow(_followed, "path string, at bigint"))
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records put together from their pieces."""
     schema = pa.schema(HEADER | {"payload": pa.binary()})
@@ -178,7 +209,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     # A piece's record begins with the format's name, which the line break before it has taken along.
     at = F.greatest(F.col("start") + F.col("place") - len(MAGIC), F.lit(0))
     pieces = checkpointed(pieces.join(parts, ["path", "block"]).withColumn("at", at).drop("start", "span"))
-    links = pieces.where("size is not null").select("path", "at", (F.col("at") + F.col("size")).alias("next"))
+    links = pieces.where("size is not null").select("path", "block", "at", (F.col("at") + F.col("size")).alias("next"))
     reached = _true_records(links)
 
     records = pieces.join(reached, ["path", "at"], "left_semi")
