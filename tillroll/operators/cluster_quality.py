@@ -2,9 +2,9 @@
 
 Inertia, Davies-Bouldin and Calinski-Harabasz need only per-cluster
 aggregates (k rows).  The silhouette needs every point's mean Euclidean
-distance to every cluster, which is quadratic: the exact version pairs blocks
-of points in co-grouped pandas tasks that emit only per-(point, cluster) sums,
-never the pairs themselves; the sampled version measures a bounded, hash-chosen
+distance to every cluster, which is quadratic: the exact version lets every two
+blocks of points meet in one pandas task that emits only per-(point, cluster)
+sums, never the pairs themselves; the sampled version measures a bounded, hash-chosen
 set of probe points against all points.
 """
 
@@ -52,7 +52,7 @@ def _partial_sums(probes: pd.DataFrame, refs: pd.DataFrame, cols: Sequence[str])
     return pd.concat(out, ignore_index=True)
 
 
-def _silhouette_from_sums(sums: DataFrame, k_col: DataFrame | None = None) -> DataFrame:
+def _silhouette_from_sums(sums: DataFrame) -> DataFrame:
     """Mean silhouette from per-(probe, cluster) distance sums; a singleton scores 0."""
     per = sums.groupBy("probe_id", "own", "cluster").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     probe = per.groupBy("probe_id").agg(
@@ -69,31 +69,13 @@ def _silhouette_from_sums(sums: DataFrame, k_col: DataFrame | None = None) -> Da
 
 def silhouette_exact(features: DataFrame, labels: DataFrame, cols: Sequence[str] = FEATURES,
                      block_rows: int = 2048) -> DataFrame:
-    """Exact mean silhouette (one row: probes, silhouette).
+    """Exact mean silhouette of one labelling (one row: probes, silhouette).
 
-    Points are hashed into blocks of about ``block_rows``; each (probe block,
-    reference block) pair is one co-grouped task computing a dense distance
-    block in NumPy.  Work is quadratic in the number of points, as the score
-    itself is; use ``silhouette_sampled`` on very large customer bases.
+    Work is quadratic in the number of points, as the score itself is; use
+    ``silhouette_sampled`` on very large customer bases.
     """
-    pts = _points(features, labels, cols)
-    n = pts.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keyed = pts.withColumn("_blk", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast(T.IntegerType()))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    # Fresh aliases on each side keep the two copies of the points apart.
-    fields = [F.col(c).alias(c) for c in ["customer_id", "cluster", *cols]]
-    probes = keyed.select("*", others.alias("_other")).select(
-        F.col("_blk").alias("pb"), F.col("_other").alias("rb"), *fields)
-    refs = keyed.select("*", others.alias("_other")).select(
-        F.col("_other").alias("pb"), F.col("_blk").alias("rb"), *fields)
-    cols = list(cols)
-
-    def fn(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _partial_sums(left, right, cols)
-
-    sums = probes.groupBy("pb", "rb").cogroup(refs.groupBy("pb", "rb")).applyInPandas(fn, _PARTIAL_SCHEMA)
-    return _silhouette_from_sums(sums)
+    one = labels.select("customer_id", F.array("cluster").alias("labels"))
+    return silhouettes(features, one, 1, cols, block_rows).select("probes", "silhouette")
 
 
 def hashed_probes(features: DataFrame, probes: int, seed: int = 0) -> DataFrame:
@@ -181,29 +163,25 @@ def cluster_quality(features: DataFrame, labels: DataFrame, centers: Centers | N
     return spark.createDataFrame([(k, inertia, sil, db, ch)], schema)
 
 
-_MULTI_SCHEMA = "labelling int, probe_id long, own int, cluster int, dsum double, cnt long"
+def _block_sums(probes: pd.DataFrame, refs: pd.DataFrame, distances: np.ndarray, clusters: list[tuple[int, int]]) -> pd.DataFrame:
+    """Each probe's distances summed over the refs of every (labelling, cluster)."""
+    labels = np.stack(refs["labels"].to_numpy())
+    members = np.stack([labels[:, t] == c for t, c in clusters], axis=1).astype(np.float64)
+    return pd.DataFrame({"probe_id": probes["customer_id"], "labels": probes["labels"], "sums": list(distances @ members)})
 
 
-def _multi_partial_sums(probes: pd.DataFrame, refs: pd.DataFrame, cols: Sequence[str], width: int) -> pd.DataFrame:
-    """Distance sums from each probe to each reference cluster, for every labelling at once."""
-    if probes.empty or refs.empty:
-        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                             [("labelling", "int32"), ("probe_id", "int64"), ("own", "int32"),
-                              ("cluster", "int32"), ("dsum", "float64"), ("cnt", "int64")]})
-    p = probes[list(cols)].to_numpy(dtype=np.float64)
-    r = refs[list(cols)].to_numpy(dtype=np.float64)
-    d = np.sqrt(np.maximum(((p[:, None, :] - r[None, :, :]) ** 2).sum(axis=2), 0.0))
-    p_labels = np.stack(probes["labels"].to_numpy())
-    r_labels = np.stack(refs["labels"].to_numpy())
-    ids = probes["customer_id"].to_numpy(dtype=np.int64)
-    out = []
-    for t in range(width):
-        for c in np.unique(r_labels[:, t]):
-            mask = r_labels[:, t] == c
-            out.append(pd.DataFrame({"labelling": np.int32(t), "probe_id": ids,
-                                     "own": p_labels[:, t].astype(np.int32), "cluster": np.int32(c),
-                                     "dsum": d[:, mask].sum(axis=1), "cnt": np.int64(mask.sum())}))
-    return pd.concat(out, ignore_index=True)
+def _pair_of_blocks(points: pd.DataFrame, cols: Sequence[str], clusters: list[tuple[int, int]]) -> pd.DataFrame:
+    """Distance sums between two blocks of points, both ways, or within the only one."""
+    parts = [part for _, part in points.groupby("block")]
+    left, right = parts[0], parts[-1]
+    if len(parts) == 1 and not left["alone"].iloc[0]:
+        return pd.DataFrame({"probe_id": [], "labels": [], "sums": []})
+    squares = np.zeros((len(left), len(right)))
+    for c in cols:
+        squares += np.subtract.outer(left[c].to_numpy(np.float64), right[c].to_numpy(np.float64)) ** 2
+    distances = np.sqrt(squares, out=squares)
+    sums = _block_sums(left, right, distances, clusters)
+    return sums if len(parts) == 1 else pd.concat([sums, _block_sums(right, left, distances.T, clusters)])
 
 
 def silhouettes(features: DataFrame, labels: DataFrame, width: int, cols: Sequence[str] = FEATURES,
@@ -211,37 +189,38 @@ def silhouettes(features: DataFrame, labels: DataFrame, width: int, cols: Sequen
     """Exact mean silhouette of several labellings of the same points.
 
     ``labels`` holds customer_id and ``labels``, an array with one cluster per
-    labelling.  Each pair of point blocks is one co-grouped task that builds
-    its distance block once and scores every labelling with it.  Returns
-    labelling, probes, silhouette.
+    labelling.  Points are hashed into blocks of about ``block_rows``.  Every
+    two blocks meet in one task, which measures their distances once and sums
+    them for the points of both and for all labellings.  A point alone in its
+    cluster scores 0.  Returns labelling, probes, silhouette.
     """
     pts = features.select("customer_id", *cols).join(labels.select("customer_id", "labels"), "customer_id")
-    n = pts.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keyed = pts.withColumn("_blk", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast(T.IntegerType()))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    fields = [F.col(c).alias(c) for c in ["customer_id", "labels", *cols]]
-    probes = keyed.select("*", others.alias("_other")).select(
-        F.col("_blk").alias("pb"), F.col("_other").alias("rb"), *fields)
-    refs = keyed.select("*", others.alias("_other")).select(
-        F.col("_other").alias("pb"), F.col("_blk").alias("rb"), *fields)
-    cols = list(cols)
-
-    def fn(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _multi_partial_sums(left, right, cols, width)
-
-    sums = probes.groupBy("pb", "rb").cogroup(refs.groupBy("pb", "rb")).applyInPandas(fn, _MULTI_SCHEMA)
-    per = sums.groupBy("labelling", "probe_id", "own", "cluster").agg(
-        F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    probe = per.groupBy("labelling", "probe_id").agg(
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("cnt"))).alias("own_n"),
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("dsum"))).alias("own_sum"),
-        F.min(F.when(F.col("cluster") != F.col("own"), F.col("dsum") / F.col("cnt"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    s = (F.when(F.col("own_n") <= 1, F.lit(0.0))
-          .otherwise(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b")))))
-    return probe.select("labelling", F.coalesce(s, F.lit(0.0)).alias("s")).groupBy("labelling").agg(
+    sizes = {(r.t, r.c): r.n for r in pts.select(F.posexplode("labels").alias("t", "c")).groupBy("t", "c").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    clusters, cols = sorted(sizes), list(cols)
+    blocks = max(1, math.ceil(sum(n for (t, _), n in sizes.items() if t == 0) / block_rows))
+    block, other = F.col("block"), F.col("other")
+    keyed = pts.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast(T.IntegerType()))
+    keyed = keyed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("alone", block == other)
+    pairs = keyed.withColumn("low", F.least(block, other)).withColumn("high", F.greatest(block, other))
+    kind = pts.schema["labels"].dataType.simpleString()
+    sums = pairs.groupBy("low", "high").applyInPandas(
+        lambda points: _pair_of_blocks(points, cols, clusters), f"probe_id long, labels {kind}, sums array<double>")
+    total = sums.groupBy("probe_id").agg(F.first("labels").alias("labels"), *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(len(clusters))])
+
+    scores = []
+    for t in range(width):
+        own, own_size, others = F.lit(None), F.lit(None), []
+        for i, (labelling, c) in enumerate(clusters):
+            if labelling == t:
+                here, n = F.col("labels")[t] == c, sizes[labelling, c]
+                own = F.when(here, F.col(f"s{i}")).otherwise(own)
+                own_size = F.when(here, n).otherwise(own_size)
+                others.append(F.when(~here, F.col(f"s{i}") / n))
+        a, b = F.try_divide(own, own_size - 1), F.array_min(F.array(*others)) if others else F.lit(None)
+        score = F.when(own_size > 1, F.try_divide(b - a, F.greatest(a, b))).otherwise(0.0)
+        scores.append(F.coalesce(score, F.lit(0.0)))
+    return total.select(F.posexplode(F.array(*scores)).alias("labelling", "s")).groupBy("labelling").agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("probes"), F.avg("s").alias("silhouette"))
 
 

@@ -63,7 +63,8 @@ def fit_kmeans_runs(features: DataFrame, ks: Sequence[int], seed: int = SEED, n_
     The points are cached once and ``parallelism`` fits run at a time, so
     their small jobs fill the cluster together.  A fit ends when its centers
     stand still, which makes its clusters a local optimum: every customer is
-    nearest to the mean of its own cluster.  Among starts without an empty
+    nearest to the mean of its own cluster.  Fewer distinct points than
+    clusters are an error.  Among starts without an empty
     cluster the lowest inertia wins, ties go to the earlier seed.  A fit that
     is still moving after ``max_iter`` iterations is an error.
     """
@@ -156,8 +157,14 @@ def pca_projection(features: DataFrame, cols: Sequence[str] = FEATURES, k: int =
 
     MLlib computes the covariance and its eigenvectors; each component is then
     signed so its largest-magnitude loading is positive, which makes the
-    result repeatable.  Features are expected to be centred.
+    result repeatable.  Features are expected to be centred.  An empty table
+    gives no rows.  Where customers do not differ (a single one included),
+    projections and ratios are 0.
     """
+    spread = features.agg(F.count(F.lit(1)).alias("n"), *[F.coalesce(F.max(c) - F.min(c), F.lit(0.0)).alias(c) for c in cols]).first()
+    if not any(spread[c] > 0 for c in cols):
+        names = [f"pc{j + 1}" for j in range(k)] + [f"explained_{j + 1}" for j in range(k)]
+        return features.select("customer_id", *[F.lit(0.0).alias(name) for name in names])
     model = PCA(k=k, inputCol="features", outputCol="_pcs").fit(vectorize(features, cols))
     loadings = model.pc.toArray()
     ratios = [float(v) for v in model.explainedVariance.toArray()]

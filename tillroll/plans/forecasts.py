@@ -62,7 +62,8 @@ def predict_repurchase(spark: SparkSession, folder: str, learned: _dt.date = _dt
     """How likely each customer buys again within ``days``, for a date with a known outcome and for today.
 
     A logistic regression on logged recency, frequency and monetary value
-    learns from the customers at ``learned`` and what they did next.
+    learns from the customers at ``learned`` and what they did next.  Without
+    such customers there is nothing to learn from, and the result has no rows.
     """
     lines = clean_lines(spark, folder)
     known = rfm.compute_rfm(rfm.lines_before(lines, [learned, checked, today]), F.col("snapshot"), by=["snapshot"])
@@ -75,7 +76,9 @@ def predict_repurchase(spark: SparkSession, folder: str, learned: _dt.date = _dt
     known = known.withColumns({"returned": outcome} | {
         f: features.signed_log1p(s) for f, s in zip(logged, features.SOURCES)})
     rows = clustering.vectorize(known.withColumn("label", F.col("returned").cast("double")))
-    model = LogisticRegression(regParam=1e-3).fit(rows.where(F.col("snapshot") == learned).select("features", "label"))
-    scored = model.transform(rows.where(F.col("snapshot") != learned))
-    return scored.select(F.col("snapshot").alias("as_of"), "customer_id", "recency", "frequency", "monetary",
-                         "returned", vector_to_array("probability")[1].alias("probability"))
+    past = rows.where(F.col("snapshot") == learned).select("features", "label")
+    told = [F.col("snapshot").alias("as_of"), "customer_id", "recency", "frequency", "monetary", "returned"]
+    if past.isEmpty():
+        return rows.limit(0).select(*told, F.lit(0.0).alias("probability"))
+    scored = LogisticRegression(regParam=1e-3).fit(past).transform(rows.where(F.col("snapshot") != learned))
+    return scored.select(*told, vector_to_array("probability")[1].alias("probability"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.constants import HOME_COUNTRY
 from tillroll.operators.cleaning import clean_transactions
@@ -22,11 +23,18 @@ from tillroll.sources.tables import load_exclusions, load_lines, table_path
 # Part of every layer's place; raise it when cleaning changes, so that stored layers are built anew.
 LAYER_VERSION = 2
 
+# Tables of more files than this are listed by Spark instead of file by file.
+MOST_LISTED = 1000
+
 SOURCE_TABLES = ("invoice_lines", "code_exclusions")
 
 
 def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> str:
-    """Digest of the files behind the input tables: path, size and modification time."""
+    """Digest of the files behind the input tables: path, size and modification time.
+
+    The driver asks for each file of a small table; the files of a large one
+    are listed and digested by Spark.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -36,6 +44,9 @@ def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) ->
         if not fs.exists(path):
             parts.append(f"{name}:missing")
             continue
+        if fs.getContentSummary(path).getFileCount() > MOST_LISTED:
+            parts.append(_digest_of_many(spark, table_path(folder, name)))
+            continue
         files = fs.listFiles(path, True)
         while files.hasNext():
             st = files.next()
@@ -43,6 +54,13 @@ def source_signature(spark: SparkSession, folder: str, tables=SOURCE_TABLES) ->
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def _digest_of_many(spark: SparkSession, path: str) -> str:
+    """One value for all files under a path; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    told = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    return f"{path}:" + ":".join(map(str, files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(told)).first()))
+
+
 def layer_root(spark: SparkSession, folder: str, signature: str | None = None) -> str:
     """Where the layers built from a data folder live.
 

@@ -125,7 +125,8 @@ def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def segments_fixed(lines: DataFrame) -> DataFrame:
     """customer_segments from the fixed centroids."""
-    table = rfm.compute_rfm(lines)
+    # The scales, the features, the profile and the result all read the customers.
+    table = cut_lineage(rfm.compute_rfm(lines))
     feats, _ = features.prepare_features(table)
     return _labelled(table, feats, FIXED_CENTROIDS)
 

@@ -189,7 +189,11 @@ def run_all_stages(spark: SparkSession, folder: str, stage: str = "all", start_f
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline figures over the fixed-centroid customer view, with the stored rule count."""
+    """Headline figures over the fixed-centroid customer view, with the stored rule count.
+
+    Rules are mined and stored first if that has not been done.  A folder in
+    which no rule holds counts 0.
+    """
     from tillroll.plans.inputs import clean_lines
     from tillroll.plans.segmentation import segments_fixed
 

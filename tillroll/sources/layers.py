@@ -24,6 +24,7 @@ LAYER_OF = {
     "customer_segments": GOLD,
     "basket_rules": GOLD,
     "segment_summary": GOLD,
+    "costed_lines": GOLD,
 }
 
 
