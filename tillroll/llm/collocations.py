@@ -111,18 +111,17 @@ def _phrase_counts(chunks: DataFrame, words: DataFrame, least_count: int) -> Dat
         F.collect_list(F.struct((F.col("code") + 1).alias("code"), "word")).alias("known"))
     encoded = chunks.select("chunk", "size", "codes", F.size("words").alias("different")).join(known, "chunk")
     edges = encoded.mapInArrow(_edges, "pair bigint, third int, fourth int, n int").repartition("pair", "third")
-    four = edges.where("fourth > 0").groupBy("pair", "third", "fourth").agg(F.sum("n").alias("n"))
-    three = edges.groupBy("pair", "third").agg(F.sum("n").alias("n"))
+    # All counts start from the same rows, so that these are made and dealt out once.
+    four = edges.groupBy("pair", "third", "fourth").agg(F.sum("n").alias("n"))
+    three = four.groupBy("pair", "third").agg(F.sum("n").alias("n"))
     two = three.groupBy("pair").agg(F.sum("n").alias("n"))
     first, second = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int")
-    counts = [four.select(F.array(first, second, "third", "fourth").alias("words"), "n"),
-              three.where("third > 0").select(F.array(first, second, "third").alias("words"), "n"),
-              two.select(F.array(first, second).alias("words"), "n"),
-              words.select(F.array(F.col("word").cast("int")).alias("words"), "n")]
-    every = counts[0]
-    for more in counts[1:]:
-        every = every.union(more)
-    return checkpointed(every.where(F.col("n") >= least_count))
+    every = four.select(F.array(first, second, "third", "fourth").alias("words"), "n")
+    every = every.union(three.select(F.array(first, second, "third").alias("words"), "n"))
+    every = every.union(two.select(F.array(first, second).alias("words"), "n"))
+    every = every.where(F.col("n") >= least_count).union(words.select(F.array(F.col("word").cast("int")).alias("words"), "n"))
+    # Few are left of many, and they are read often: one part each instead of one for each kind of count.
+    return checkpointed(every.repartition("words")).where(~F.array_contains("words", 0))
 
 
 def _passages(counts: DataFrame) -> DataFrame:
