@@ -9,17 +9,17 @@ these rows the tree decides which contexts to retain.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.suffix_tree import find
-from tillroll.llm.tables import checkpointed, table
+from tillroll.llm.tables import checkpointed, stored_by, table
 from tillroll.llm.words import SPACED_LOWER, mix, per_text_sum, pieces, split_words
 
 DEPTH = 3
@@ -27,7 +27,9 @@ DEPTH = 3
 LEAST_COUNT = 8
 LEAST_GAIN = 3.0
 PRIOR = 2.0
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
+# Chunks lie in parts of about so many bytes of text, each read by one task.
+PART_BYTES = 32 << 20
 # Tokens whose strings of one length are counted together.
 RANGE_TOKENS = 4 << 20
 
@@ -51,8 +53,10 @@ def _unpack(packed: bytes, kind: type, size: int) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk of texts: its different words, and all tokens as their numbers."""
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for chunk in pieces(batch, "text", CHUNK_BYTES):
+            number += 1
             parts, sizes = [], []
             for piece in pieces(chunk, "text"):
                 words = split_words(piece.column("text"), SPACED_LOWER)
@@ -60,7 +64,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(words.counts + 1)
             sizes = np.concatenate(sizes)
             words, codes = np.unique(np.concatenate(parts), return_inverse=True)
-            row = {"chunk": int.from_bytes(os.urandom(7), "big"), "ids": chunk.column("id").to_pylist(),
+            row = {"chunk": number, "ids": chunk.column("id").to_pylist(),
                    "held_out": chunk.column("held_out").to_pylist(), "sizes": sizes.tolist(), "tokens": len(codes),
                    "different": len(words), "words": _pack(words), "codes": _pack(codes.astype(np.int32))}
             kinds = [pa.int64(), pa.list_(chunk.column("id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.int64(),
@@ -87,8 +91,11 @@ class _Chunk:
         wanted = [("strings", np.uint64), *zip(columns[::2], columns[1::2], strict=True)]
         return [np.concatenate([np.zeros(0, kind), *(_unpack(t[name], kind, t["size"]) for t in own)]) for name, kind in wanted]
 
-    def strings(self, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length the hash of the string from every token, and whether it is one of frequent words in one text."""
+    def strings(self, most: int, told: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the hash of the string from every token, and whether it can be frequent and lies in one text.
+
+        A string can be frequent if both strings one word shorter are; those of up to ``told`` words are known.
+        """
         n, frequent, ends = len(self.tokens), self.counts >= LEAST_COUNT, self.tokens == END
         keys, good = self.tokens, frequent
         yield 1, keys, good
@@ -96,7 +103,9 @@ class _Chunk:
             m = max(n - length + 1, 0)
             longer, fits = np.zeros(n, np.uint64), np.zeros(n, dtype=bool)
             longer[:m] = mix(keys[:m] * _STEP + self.tokens[n - m :])
-            fits[:m] = good[:m] & frequent[n - m :] & ~ends[n - m - 1 : n - 1]
+            fits[:m] = good[:m] & good[1 : m + 1] & ~ends[n - m - 1 : n - 1]
+            if length <= told:
+                fits &= find(self.answers(length)[0], longer) >= 0
             keys, good = longer, fits
             yield length, keys, good
 
@@ -125,7 +134,7 @@ def _ask(shortest: int, longest: int, bits: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _chunks(batches):
-            for length, keys, good in chunk.strings(longest):
+            for length, keys, good in chunk.strings(longest, shortest - 1):
                 if length < shortest:
                     continue
                 good = good | (length == 1)
@@ -168,7 +177,7 @@ def _parts(longest: int):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in _chunks(batches):
             before, seen = chunk.tokens, chunk.counts
-            for length, keys, good in chunk.strings(longest):
+            for length, keys, good in chunk.strings(longest, longest):
                 if length == 1:
                     continue
                 strings, counts, first = chunk.answers(length, "counts", np.int64, "first", np.bool_)
@@ -260,31 +269,22 @@ def _tell(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
     return chunks.join(told, "chunk", "left")
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
-    """Log10 probability of every text under a model of the texts that are not held out.
-
-    Tokens are runs of anything but ASCII white space, A-Z lower-cased, and
-    one end per text.  Gives for each row the id, ``held_out``, ``n_tokens``,
-    ``n_known`` (tokens that occur in training texts), ``train_tokens``,
-    ``base_score`` (single tokens only, one added to each count and to an unknown token's)
-    and ``score`` (each token after its longest retained context).
-
-    Null and empty texts consist of their end; a null ``held_out`` means no; repeated
-    rows are kept and count each time.
-    """
-    kind = docs.schema[id_col].dataType.simpleString()
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    chunks = checkpointed(source.mapInArrow(
-        _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens bigint, different bigint, "
-                 "words binary, codes binary"))
+def _score_chunks(chunks: DataFrame, kind: str, depth: int) -> DataFrame:
+    """Grows the tree from the training texts of all chunks and scores every text."""
     tokens = chunks.agg(F.sum("tokens")).first()[0] or 0
     bits, longest = max(6, ceil(log2(max(tokens / RANGE_TOKENS, 1)))), depth + 1
 
     words = checkpointed(chunks.mapInArrow(_ask(1, 1, bits), _sql(_ASKED)).groupBy("range").applyInArrow(_count(1), _sql(_COUNTED)))
     total, different = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "n_first"))).first()
     known = words.select("range", "length", "chunk", "size", "strings", "counts")
-    strings = checkpointed(_tell(chunks, known).mapInArrow(_ask(2, longest, bits), _sql(_ASKED))
-                           .groupBy("range").applyInArrow(_count(LEAST_COUNT), _sql(_COUNTED)).drop("n_first", "total"))
+
+    def frequent(shortest: int, longest: int, *told: DataFrame) -> DataFrame:
+        asked = _tell(chunks, known, *told).mapInArrow(_ask(shortest, longest, bits), _sql(_ASKED))
+        return checkpointed(asked.groupBy("range").applyInArrow(_count(LEAST_COUNT), _sql(_COUNTED)).drop("n_first", "total"))
+
+    # Most pairs are rare, and longer strings are only asked for where their pairs are not.
+    pairs = frequent(2, 2)
+    strings = pairs.union(frequent(3, longest, pairs)) if longest > 2 else pairs
     parts = checkpointed(_tell(chunks, known, strings).mapInArrow(_parts(longest), _sql(_PARTS)))
 
     stored, values = None, []
@@ -302,10 +302,32 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     scored = _tell(chunks, known, worth.withColumn("length", -F.col("length"))).mapInArrow(
         _score(longest, total, different),
         f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+    return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                          "base_score", "score")
 
 
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
+    """Log10 probability of every text under a model of the texts that are not held out.
+
+    Tokens are runs of anything but ASCII white space, A-Z lower-cased, and
+    one end per text.  Gives for each row the id, ``held_out``, ``n_tokens``,
+    ``n_known`` (tokens that occur in training texts), ``train_tokens``,
+    ``base_score`` (single tokens only, one added to each count and to an unknown token's)
+    and ``score`` (each token after its longest retained context).
+
+    Null and empty texts consist of their end; a null ``held_out`` means no; repeated
+    rows are kept and count each time.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+    source = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
+    chunks = source.mapInArrow(
+        _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens bigint, different bigint, "
+                 "words binary, codes binary")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    with stored_by(chunks, "chunk", ceil(size / PART_BYTES)) as stored:
+        return checkpointed(_score_chunks(stored, kind, depth)).withColumnRenamed("id", id_col)
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a model that learned from about six in seven of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, shared_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +21,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+@contextmanager
+def stored_by(df: DataFrame, key: str, least_parts: int = 1) -> Iterator[DataFrame]:
+    """The rows, stored in the shared folder so that joins on ``key`` need not move them.
+
+    There are as many parts as shuffles have, or ``least_parts`` if that is more.
+    They can be read inside the ``with`` block; afterwards the catalog no longer knows them.
+    """
+    spark, name = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), least_parts)
+    df.repartition(parts, key).write.bucketBy(parts, key).option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"drop table {name}")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added while a column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}
