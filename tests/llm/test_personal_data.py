@@ -61,6 +61,22 @@ def test_long_codes_are_proposed_whole():
     assert proposed_spans("letters-" * 100, []) == []
 
 
+def test_long_spelled_out_addresses_are_proposed_whole():
+    address = "very.long.name." * 5 + "x (at) " + "host-" * 12 + "a (dot) org"
+    assert [s[1:3] for s in proposed_spans(f"or {address}!", [])] == [(3, 3 + len(address))]
+
+
+def test_proposed_spans_keep_apart_from_all_others():
+    """Made-up numbers, some of them inside plain spans that overlap each other."""
+    text = "+1 (020 555 1234) 030-555-1234 " * 3 + "020 555 9999"
+    plain = [(3, 0, 12), (2, 8, 17), (3, 40, 45)]
+    spans = sorted(s[1:3] for s in proposed_spans(text, plain))
+    assert spans and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert not any(a < end and start < b for start, end in spans for _, a, b in plain)
+    many = "020 555 1234, " * 40_000
+    assert len(proposed_spans(many, [])) == 40_000
+
+
 def test_long_codes_are_masked(spark):
     texts = [f'token = "{k:0342x}"' for k in range(10**400, 10**400 + 50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")

@@ -10,6 +10,7 @@ a logistic classifier that decides on the proposed spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ _DIGIT = re.compile("[0-9]")
 _PROPOSED = {
     "phone": re.compile(r"(?<![0-9+])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"),
     "secret": re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"),
-    "email": re.compile(r"(?<![a-z0-9.])[a-z0-9.]{2,40} ?[\[(]at[\])] ?[a-z0-9-]{2,40}(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,10}"),
+    "email": re.compile(r"(?<![a-z0-9.])[a-z0-9.]{2,}+ ?[\[(]at[\])] ?[a-z0-9-]{2,}+(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,10}"),
 }
 # Words that announce each kind, in the languages of the corpus.
 ANNOUNCED = {
@@ -85,15 +86,21 @@ def proposed_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
 
     Each labeler's vote takes two bits of ``votes``: 1 against, 2 for, 0 none.
     """
-    taken, found = sorted(s[1:] for s in plain), []
+    # Spans in order that do not overlap, so that only a neighbour can be in a new one's way.
+    taken, found = [], []
+    for _, start, end in sorted(plain, key=lambda s: s[1:]):
+        if taken and start < taken[-1][1]:
+            start, end = taken[-1][0], max(end, taken.pop()[1])
+        taken.append((start, end))
     for kind, pattern in _PROPOSED.items():
         for m in pattern.finditer(text):
             start, end = m.span()
             if kind == "secret" and not _DIGIT.search(m[0]):
                 continue
-            if any(a < end and start < b for a, b in taken):
+            place = bisect_left(taken, (end,))
+            if place and taken[place - 1][1] > start:
                 continue
-            taken.append((start, end))
+            taken.insert(place, (start, end))
             own, before = m[0].lower(), text[max(0, start - 24) : start].lower()
             digits, letters = sum(c.isdigit() for c in own), sum(c.isalpha() for c in own)
             voices = (
