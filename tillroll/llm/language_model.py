@@ -63,10 +63,15 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts.append(np.insert(words.hashes(), words.first[1:], END))
                 sizes.append(words.counts + 1)
             sizes = np.concatenate(sizes)
-            words, codes = np.unique(np.concatenate(parts), return_inverse=True)
+            words, codes, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+            # Small numbers for common words: these compress well.
+            order = np.argsort(-counts)
+            place = np.empty(len(words), np.int32)
+            place[order] = np.arange(len(words), dtype=np.int32)
+            words, codes = words[order], place[codes]
             row = {"chunk": number, "ids": chunk.column("id").to_pylist(),
                    "held_out": chunk.column("held_out").to_pylist(), "sizes": sizes.tolist(), "tokens": len(codes),
-                   "different": len(words), "words": _pack(words), "codes": _pack(codes.astype(np.int32))}
+                   "different": len(words), "words": _pack(words), "codes": _pack(codes)}
             kinds = [pa.int64(), pa.list_(chunk.column("id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.int64(),
                      pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], [*row])
@@ -76,7 +81,7 @@ class _Chunk:
     """A chunk's tokens, and what it was told about its strings."""
 
     def __init__(self, row: dict) -> None:
-        self.sizes, self.told = np.array(row["sizes"]), sorted(row.get("told") or (), key=lambda t: t["range"])
+        self.sizes, self.told = np.array(row["sizes"]), sorted([*(row.get("known") or ()), *(row.get("told") or ())], key=lambda t: t["range"])
         self.words = _unpack(row["words"], np.uint64, row["different"])
         self.codes = _unpack(row["codes"], np.int32, row["tokens"])
         self.tokens = self.words[self.codes]
@@ -138,8 +143,10 @@ def _ask(shortest: int, longest: int, bits: int):
                 if length < shortest:
                     continue
                 good = good | (length == 1)
-                strings, which = np.unique(keys[good], return_inverse=True)
-                counts = np.bincount(which[chunk.trained[good]], minlength=len(strings)).astype(np.int64)
+                trained, seen = np.unique(keys[good & chunk.trained], return_counts=True)
+                strings = np.union1d(trained, np.unique(keys[good & ~chunk.trained]))
+                counts = np.zeros(len(strings), np.int64)
+                counts[np.searchsorted(strings, trained)] = seen
                 edges = np.searchsorted(strings >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 rows = [((length << bits) + k, length, row.column("chunk")[0].as_py(), b - a, _pack(strings[a:b]), _pack(counts[a:b]))
                         for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if a < b]
@@ -171,6 +178,17 @@ def _count(least: int):
     return count
 
 
+def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers on single words without the rare ones, which are no contexts."""
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            words, counts = _unpack(row["strings"], np.uint64, row["size"]), _unpack(row["counts"], np.int64, row["size"])
+            kept = counts >= LEAST_COUNT
+            row |= {"size": int(kept.sum()), "strings": _pack(words[kept]), "counts": _pack(counts[kept])}
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(_ASKED))
+
+
 def _parts(longest: int):
     """One row for each frequent string of two words or more, from the first chunk that has it."""
 
@@ -269,23 +287,34 @@ def _tell(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
     return chunks.join(told, "chunk", "left")
 
 
-def _score_chunks(chunks: DataFrame, kind: str, depth: int) -> DataFrame:
-    """Grows the tree from the training texts of all chunks and scores every text."""
+def _range_bits(chunks: DataFrame) -> int:
+    """How many leading bits of a string's hash name its range."""
     tokens = chunks.agg(F.sum("tokens")).first()[0] or 0
-    bits, longest = max(6, ceil(log2(max(tokens / RANGE_TOKENS, 1)))), depth + 1
+    return max(6, ceil(log2(max(tokens / RANGE_TOKENS, 1))))
+
 
-    words = checkpointed(chunks.mapInArrow(_ask(1, 1, bits), _sql(_ASKED)).groupBy("range").applyInArrow(_count(1), _sql(_COUNTED)))
+def _count_words(chunks: DataFrame, bits: int) -> DataFrame:
+    return chunks.mapInArrow(_ask(1, 1, bits), _sql(_ASKED)).groupBy("range").applyInArrow(_count(1), _sql(_COUNTED))
+
+
+def _score_chunks(chunks: DataFrame, words: DataFrame, bits: int, kind: str, depth: int) -> DataFrame:
+    """Grows the tree from the training texts of all chunks and scores every text.
+
+    ``words`` are the answers on single words; they lie beside the chunks.
+    """
+    longest = depth + 1
     total, different = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "n_first"))).first()
     known = words.select("range", "length", "chunk", "size", "strings", "counts")
+    chunks = _tell(chunks, known).withColumnRenamed("told", "known")
 
     def frequent(shortest: int, longest: int, *told: DataFrame) -> DataFrame:
-        asked = _tell(chunks, known, *told).mapInArrow(_ask(shortest, longest, bits), _sql(_ASKED))
+        asked = (_tell(chunks, *told) if told else chunks).mapInArrow(_ask(shortest, longest, bits), _sql(_ASKED))
         return checkpointed(asked.groupBy("range").applyInArrow(_count(LEAST_COUNT), _sql(_COUNTED)).drop("n_first", "total"))
 
     # Most pairs are rare, and longer strings are only asked for where their pairs are not.
     pairs = frequent(2, 2)
-    strings = pairs.union(frequent(3, longest, pairs)) if longest > 2 else pairs
-    parts = checkpointed(_tell(chunks, known, strings).mapInArrow(_parts(longest), _sql(_PARTS)))
+    strings = pairs.union(frequent(3, longest, pairs.drop("counts", "first"))) if longest > 2 else pairs
+    parts = checkpointed(_tell(chunks, strings).mapInArrow(_parts(longest), _sql(_PARTS)))
 
     stored, values = None, []
     for length in range(2, longest + 1):
@@ -297,9 +326,10 @@ def _score_chunks(chunks: DataFrame, kind: str, depth: int) -> DataFrame:
     for more in values[1:]:
         every = every.unionByName(more)
     place = F.shiftleft(F.col("length").cast("bigint"), bits) + F.shiftrightunsigned("string", 64 - bits)
-    worth = known.unionByName(strings.drop("first")).groupBy("range").cogroup(every.withColumn("range", place).groupBy("range")).applyInArrow(_value, _sql(_VALUED))
+    asked = known.mapInArrow(_frequent_words, _sql(_ASKED)).unionByName(strings.drop("first"))
+    worth = asked.groupBy("range").cogroup(every.withColumn("range", place).groupBy("range")).applyInArrow(_value, _sql(_VALUED))
     # Negative lengths keep what strings are worth apart from the counts of words.
-    scored = _tell(chunks, known, worth.withColumn("length", -F.col("length"))).mapInArrow(
+    scored = _tell(chunks, worth.withColumn("length", -F.col("length"))).mapInArrow(
         _score(longest, total, different),
         f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
@@ -323,9 +353,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     chunks = source.mapInArrow(
         _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens bigint, different bigint, "
                  "words binary, codes binary")
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    with stored_by(chunks, "chunk", ceil(size / PART_BYTES)) as stored:
-        return checkpointed(_score_chunks(stored, kind, depth)).withColumnRenamed("id", id_col)
+    parts = ceil((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES)
+    with stored_by(chunks, "chunk", parts) as stored:
+        bits = _range_bits(stored)
+        with stored_by(_count_words(stored, bits), "chunk", parts) as words:
+            return checkpointed(_score_chunks(stored, words, bits, kind, depth)).withColumnRenamed("id", id_col)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
