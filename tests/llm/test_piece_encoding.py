@@ -54,3 +54,17 @@ def test_public_model_restores_everything(spark):
     for i, text in enumerate(texts):
         assert "▁" in (text or "") or rows[i].piece_ids_ == own.encode(text or "")
     assert encode_pieces(docs.limit(0)).count() == 0
+
+
+def test_long_runs_without_spaces_equal_the_library():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    rng = np.random.default_rng(5)
+    signs = {"base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "kanji": "日本語中文字一二三人大小", "two": "ab",
+             "mixed": "the日éin😀gs"}
+    texts = ["".join(rng.choice(list(s), n)) for s in signs.values() for n in (150, 199, 200, 201, 5000)] + ["aaaa" * 5000]
+    texts += [t + "\n" + t for t in texts[:3]]
+    ids, first = PieceModel.load(path).encode(pa.array(texts, pa.string()))
+    own = SentencePieceProcessor(model_file=path)
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == own.encode(texts)

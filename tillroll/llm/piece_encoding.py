@@ -5,13 +5,15 @@ encoded once, together with all words of its length; the hashes of substrings
 are looked up among the sorted hashes of the pieces.  Unigram models take the
 segmentation of the highest total score: a Viterbi search keeps the best last
 piece of every position as a back-pointer.  In byte-pair models a score is only
-the order of merging, so their words are merged step by step instead.
+the order of merging, so their words are merged step by step instead, long
+runs without white space by themselves.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ SPACE_MARK = "▁"
 BATCH_BYTES = 2 << 20
 # Bytes of words searched at once; bounds the table of matches.
 BLOCK_BYTES = 200_000
+# Words beyond this many bytes are merged one by one, in time that follows their length.
+LONG_WORD = 200
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,6 +55,7 @@ class PieceModel:
         self.keys, self.ids = hashes[order], ordinary[order]
         # Byte-pair models number nearly all pieces in the order of merging: 0, -1, -2 and so on.
         self.merges = bool(np.mean(self.scores[ordinary] == -np.arange(len(ordinary))) > 0.9)
+        self.ranks = {texts[k]: -float(self.scores[k]) for k in ordinary} if self.merges else {}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -109,6 +114,12 @@ class PieceModel:
     def _merge(self, data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """As ``_search``, by merging neighbours: always the pair whose joint piece has the best score, the left one of equals."""
         n = len(starts)
+        if length > LONG_WORD:
+            parts = [self._merge_long(data[start : start + length].tobytes()) for start in starts]
+            word = np.repeat(np.arange(n), [len(at) for at in parts])
+            at = np.concatenate(parts)
+            size = np.where(np.append(word[1:] == word[:-1], False), np.append(at[1:], 0), length) - at
+            return self._numbered(data, starts, word, at, size)
         line = np.arange(n)
         # Characters to begin with: for each start its size, and the start before it.
         opens = (data[starts[:, None] + np.arange(length)] & 0xC0) != 0x80
@@ -144,12 +155,41 @@ class PieceModel:
             weigh(line[left >= 0], left[left >= 0])
 
         word, at = np.nonzero(sizes[:, :length])
-        size = sizes[word, at]
+        return self._numbered(data, starts, word, at, sizes[word, at])
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Where the parts of one long word begin after merging; a heap holds the pairs that could be joined."""
+        end = len(word)
+        opens = [0, *(k for k in range(1, end) if word[k] & 0xC0 != 0x80)]
+        # For the start of each part where the next one begins, and the part before it.
+        after, before = dict(zip(opens, [*opens[1:], end], strict=True)), dict(zip(opens[1:], opens, strict=False))
+
+        def joined(at: int) -> tuple[float, int, int] | None:
+            stop = after.get(after[at])
+            rank = None if stop is None else self.ranks.get(word[at:stop])
+            return None if rank is None else (rank, at, stop)
+
+        heap = [pair for pair in map(joined, opens) if pair]
+        heapify(heap)
+        while heap:
+            _, at, stop = heappop(heap)
+            # Parts only grow, so a pair that still ends at the same place is the one that was weighed.
+            if at not in after or after.get(after[at]) != stop:
+                continue
+            del after[after[at]]
+            after[at], before[stop] = stop, at
+            for pair in (joined(at), joined(before[at]) if at else None):
+                if pair:
+                    heappush(heap, pair)
+        return np.array(sorted(after))
+
+    def _numbered(self, data: np.ndarray, starts: np.ndarray, word: np.ndarray, at: np.ndarray, size: np.ndarray):
+        """Piece numbers of the words' parts; characters without a piece become single bytes."""
         ids = self._lookup(data, starts[word] + at, size)
-        # Characters without a piece become single bytes.
         count = np.where(ids < 0, size, 1)
         single = self.byte_ids[data[_ragged(starts[word] + at, count)]]
-        return np.where(np.repeat(ids < 0, count), single, np.repeat(ids, count)), np.bincount(word, count, n).astype(np.int64)
+        counts = np.bincount(word, count, len(starts)).astype(np.int64)
+        return np.where(np.repeat(ids < 0, count), single, np.repeat(ids, count)), counts
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts end to end, and where each text's begin. Null counts as empty."""
