@@ -2,7 +2,9 @@
 
 import re
 
-from tillroll.llm.licenses import PHRASES, TemplateAutomaton, scan_licenses
+import pytest
+
+from tillroll.llm.licenses import PHRASES, TEMPLATES, LicenseScanner, TemplateAutomaton, scan_licenses
 
 TEXTS = [
     None, "", "no statement here", "Licensed under the Apache License, Version 2.0.",
@@ -37,3 +39,29 @@ def test_places_and_labels(spark):
         assert rows[i].named == sorted({label for _, label in hits})
     assert [rows[i].fitting for i in (3, 5, 6, 7, 8, 10)] == [["apache-2.0"], ["cc-by-nc-4.0"], ["gpl-3.0"], ["mit-notice"], [], ["gpl-2.0"]]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+# Standard notices, each with the same notice changed so that it no longer puts the text under that licence.
+NOTICES = [
+    ("gpl-3.0", "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License",
+     "it under the terms of the GNU General Public License as amended by the Free Software Foundation, either version 3"),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License; version 2", "We dislike the GNU General Public License version 2"),
+    ("lgpl-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of",
+     "under the terms of the GNU Lesser General Public License; either version 2.0"),
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License, version 3", "under the terms of the Affero licence, version 3"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "the Mozilla Public License, v. 2.0"),
+    ("epl-2.0", "are made available under the terms of the Eclipse Public License 2.0", "see the Eclipse Public License v 2.0"),
+    ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met:", "Redistribution and use in source and binary forms are permitted"),
+    ("unlicense", "This is free and unencumbered software released into the public domain.", "This is free software in the public domain"),
+    ("apache-2.0", "// SPDX-License-Identifier: Apache-2.0", "License-Identifier: Apache-2.0"),
+    ("mit", "SPDX-License-Identifier: MIT", "SPDX-License: MIT"),
+    ("gpl-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "SPDX-License-Identifier: GPL-4.0"),
+]
+
+
+@pytest.mark.parametrize(("label", "fits", "differs"), NOTICES)
+def test_standard_notices(label, fits, differs):
+    scanner = LicenseScanner(PHRASES, TEMPLATES)
+    assert scanner.scan(f"Some words first. {fits} and more".encode())[4] == [label]
+    assert label not in scanner.scan(f"Some words first. {differs} and more".encode())[4]

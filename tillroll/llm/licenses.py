@@ -28,14 +28,26 @@ PHRASES = {
     "mit license": "mit",
 }
 
+_PUBLISHED = "<<beginOptional>> as published by the Free Software Foundation<<endOptional>><<beginOptional>>, either<<endOptional>>"
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    """Notice of a GNU licence, in the long wording of source files or in one sentence."""
+    return f"under the <<beginOptional>>terms of the<<endOptional>> GNU {name} General Public License{_PUBLISHED} version {version}"
+
+
 # Notices by which a text is put under a licence, labelled by the licence's short identifier.
-TEMPLATES = {
+NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0 <<beginOptional>>(the \"License\"); you may not use "
                   "this <<var;3>> except in compliance with the License<<endOptional>>",
-    "gpl-2.0": "<<var;6>> licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License"
-               "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>; version 2",
-    "gpl-3.0": "<<var;6>> licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License"
-               "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>; version 3",
+    "gpl-2.0": _gnu_notice("", "2"),
+    "gpl-3.0": _gnu_notice("", "3"),
+    "lgpl-2.1": _gnu_notice("Lesser", "2.1"),
+    "lgpl-3.0": _gnu_notice("Lesser", "3"),
+    "agpl-3.0": _gnu_notice("Affero", "3"),
+    "mpl-2.0": "subject to the terms of the Mozilla Public License, "
+               "<<beginOptional>>v.<<endOptional>> <<beginOptional>>version<<endOptional>> 2.0",
+    "epl-2.0": "made available under the terms of the Eclipse Public License <<beginOptional>>v.<<endOptional>> 2.0",
     "mit-notice": "<<beginOptional>>Released<<endOptional>> <<beginOptional>>Licensed<<endOptional>> under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this <<var;2>> and "
                  "associated documentation files (the <<var;2>>), to deal in the <<var;2>> without restriction",
@@ -43,11 +55,19 @@ TEMPLATES = {
                  "provided that the following conditions are met",
     "isc-grant": "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any "
                  "purpose with or without fee is hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-4.0": "Licensed under <<beginOptional>>a<<endOptional>> CC BY 4.0",
     "cc-by-nc-4.0": "Licensed under <<beginOptional>>a<<endOptional>> CC BY-NC 4.0",
     "cc-by-sa-4.0": "Licensed under <<beginOptional>>a<<endOptional>> CC BY-SA 4.0",
 }
 
+# Licences that a source file may name in a line of its own, by the identifiers of the SPDX list.
+IDENTIFIERS = ("apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0", "mpl-2.0", "epl-2.0", "mit", "bsd-2-clause",
+               "bsd-3-clause", "isc", "unlicense", "cc0-1.0", "cc-by-4.0", "cc-by-nc-4.0", "cc-by-sa-4.0")
+
+TEMPLATES = [*((text, label) for label, text in NOTICES.items()),
+             *((f"SPDX-License-Identifier: {name}", name) for name in IDENTIFIERS)]
+
 
 def _words(text: str) -> list[bytes]:
     return _WORD.findall(text.encode().lower())
@@ -109,9 +129,9 @@ class TemplateAutomaton:
 class LicenseScanner:
     """Looks for phrases and templates in one text at a time."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]) -> None:
+    def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]]) -> None:
         self.phrases = [(_words(p), label) for p, label in phrases.items()]
-        self.templates = [(TemplateAutomaton(t), label) for label, t in templates.items()]
+        self.templates = [(TemplateAutomaton(t), label) for t, label in templates]
         # A text without the longest word of any of them is passed over; short words are looked up as a phrase.
         needed = [p for p, _ in self.phrases] + [a.needed for a, _ in self.templates if a.needed]
         longest = {max(words, key=lambda w: (len(w), w)): words for words in needed}
@@ -132,19 +152,21 @@ class LicenseScanner:
         hits = [(at, label) for phrase, label in self.phrases for at in places.get(phrase[0], ())
                 if words[at : at + len(phrase)] == phrase]
         named = sorted({label for _, label in hits})
-        fitting = sorted(label for automaton, label in self.templates if automaton.found(words, places))
+        fitting = sorted({label for automaton, label in self.templates if automaton.found(words, places)})
         starts = [at for at, _ in hits]
         return len(hits), min(starts, default=None), max(starts, default=None), named, fitting
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licence phrases and fitting templates of every document.
 
     Gives the id, ``n_named`` (places where a phrase's words stand
     consecutively), ``first_word`` and ``last_word`` (the first and last such
     place, words counted from 0, else null), ``named`` (labels of the phrases
     found) and ``fitting`` (labels of the templates that accept a passage).
+    ``phrases`` maps each phrase to its label; ``templates`` are pairs of a
+    template and its label, and several may share one.
     A-Z are lower-cased; punctuation only parts words.  Null and empty texts
     have no places; repeated rows are kept.
     """
