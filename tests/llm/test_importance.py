@@ -72,3 +72,36 @@ def test_kth_largest_is_exact(spark):
     frame = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 2, 700, 1500, len(values)):
         assert kth_largest(frame, "v", k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_word_order_tells_texts_apart(spark):
+    """Made-up texts of the same words; the bad ones have two of them the other way round."""
+    rng = np.random.default_rng(6)
+    words, rows = [f"w{i}" for i in range(200)], []
+    for i in range(1500):
+        own = rng.choice(words, rng.integers(20, 60)).tolist()
+        rows.append((i, " ".join([*own, *(("left", "right") if i % 3 else ("right", "left")), *own[:5]])))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(0, 1500, 2)], "doc_id int, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in importance_sample(docs, labels).report().collect()}
+    assert np.mean([kept[i] == (i % 3 > 0) for i in range(1, 1500, 2)]) > 0.95
+
+
+def test_chance_decides_near_the_cut(spark):
+    """Made-up texts whose share of bad words changes smoothly: seeds agree but for the documents in the middle."""
+    rng = np.random.default_rng(7)
+    good, bad = [f"g{i}" for i in range(50)], [f"b{i}" for i in range(50)]
+    rows = [(i, " ".join(rng.choice(bad if x < i / 2000 else good) for x in rng.random(400))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(i < 1000), 0) for i in range(0, 2000, 4)], "doc_id int, quality int, toxic int")
+    first, second = ({r.doc_id for r in importance_sample(docs, labels, seed=s).report().where("kept").collect()} for s in (1, 2))
+    assert first != second
+    assert abs(len(first) - len(second)) < 20
+    assert len(first ^ second) < 0.1 * len(first)
+
+
+def test_reports_after_keeping_rows_with_clashing_columns(corpus):
+    docs, labels, rows = corpus
+    model = importance_sample(docs.select("doc_id", "text"), labels)
+    assert model.keep(docs).columns == docs.columns
+    assert model.report().count() == len(rows)
