@@ -10,11 +10,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from tillroll.plans import buying, forecasts, incremental, market_basket, reports, segmentation, stages, streams
+from tillroll.plans import buying, forecasts, incremental, market_basket, products, reports, segmentation, stages, streams
 from tillroll.sources import workbooks
 
 TABLES = ("invoice_lines", "code_exclusions", "workbook_cells", "workbook_strings", "product_ranges", "unit_costs")
-_MODULES = (buying, forecasts, reports, segmentation, market_basket, stages, streams, incremental, workbooks)
+_MODULES = (buying, products, forecasts, reports, segmentation, market_basket, stages, streams, incremental, workbooks)
 
 
 def job(name: str):
