@@ -25,6 +25,12 @@ def test_turns_survive_and_the_mask_covers_assistant_texts():
     assert [unescape(text[a:b]) for a, b in mask] == [HARD, ""]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="<|>im_end\\\n%025A ", max_size=20))
+def test_roles_survive_with_line_breaks(role):
+    assert parse_turns(format_turns([(role, "a"), ("user", role)])[0]) == [(role, "a"), ("user", role)]
+
+
 def test_every_path_once_and_best_branches_first(spark):
     rng = np.random.default_rng(6)
     rows, paths = [], {}

@@ -30,11 +30,20 @@ def unescape(text: str) -> str:
     return re.sub(_ESCAPED, lambda m: m[0][0], text)
 
 
+def escape_role(role: str) -> str:
+    """As ``escape``, and on one line, as a role ends with its line."""
+    return escape(role).replace("%", "%25").replace("\n", "%0A")
+
+
+def unescape_role(role: str) -> str:
+    return unescape(role.replace("%0A", "\n").replace("%25", "%"))
+
+
 def format_turns(turns: list[tuple[str, str]], learned: str = "assistant") -> tuple[str, list[tuple[int, int]]]:
     """One conversation as training text, and the code-point ranges whose loss counts."""
     parts, mask, at = [], [], 0
     for role, text in turns:
-        head, body = f"{OPEN}{escape(role).replace(chr(10), ' ')}\n", escape(text)
+        head, body = f"{OPEN}{escape_role(role)}\n", escape(text)
         if role == learned:
             mask.append((at + len(head), at + len(head) + len(body)))
         parts.append(f"{head}{body}{CLOSE}\n")
@@ -44,7 +53,7 @@ def format_turns(turns: list[tuple[str, str]], learned: str = "assistant") -> tu
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts of a formatted conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def tree_paths(messages: DataFrame) -> DataFrame:
