@@ -1,8 +1,10 @@
 """Fingerprints against the hash library, components against all pairs."""
 
 import re
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
@@ -54,13 +56,22 @@ def test_links_connect_all_near_pairs(spark, monkeypatch):
     ordered = sorted(prints)
     near = [(a, b) for i, a in enumerate(ordered) for b in ordered[:i] if (a ^ b).bit_count() <= 3]
     rows = spark.createDataFrame([(p,) for p in ordered], "fingerprint bigint")
-    for large in (512, 4):
+    for large, block in ((16384, 128), (16384, 5), (4, 5)):
         monkeypatch.setattr(near_duplicates, "LARGE_BUCKET", large)
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
         links = [(r.a, r.b) for r in link_fingerprints(rows).collect()]
         assert all((a in prints) and (b in prints) for a, b in links)
         assert roots(ordered, links) == roots(ordered, near)
 
 
+def test_a_hundred_thousand_near_fingerprints_are_one_group(spark):
+    bits = [1 << k for k in range(63)]
+    near = [0, *bits, *(a | b | c for a, b, c in combinations(bits, 3)), *(a | b | c | d for a, b, c, d in combinations(bits[:40], 4))]
+    prints = spark.createDataFrame(pd.DataFrame({"fingerprint": near[:100_000]}))
+    roots = connected_components(link_fingerprints(prints))
+    assert roots.groupBy("root").count().collect() == [(0, 100_000)]
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}

@@ -10,6 +10,7 @@ compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -19,15 +20,20 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import with_fingerprints
-from tillroll.llm.tables import checkpointed, table
+from tillroll.llm.tables import checkpointed, join_counted, table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 
 # Reference fingerprints of the distance table: fixed, spread at random.
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 16, dtype=np.uint64)
-# Buckets beyond this size are divided by longer agreeing bit patterns before pairs are compared.
-LARGE_BUCKET = 512
+# Groups beyond this size are compared one by one, in blocks of as many rows.
+BLOCK = 128
+# Fingerprints are cut into this many blocks of bits, first few, then more while buckets stay large.
+BLOCKS = (5, 8, 16)
+# Buckets beyond this size are divided by longer agreeing bit patterns, before they are dealt to tasks.
+# With 16 blocks and 3 bits, fingerprints of a bucket differ in 12 places only, so none is larger than 4096.
+LARGE_BUCKET = 16384
 
 
 def block_masks(blocks: int, max_bits: int) -> list[int]:
@@ -64,36 +70,56 @@ def near_pairs(group: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def _forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest row that each row reaches over the pairs."""
-    root = np.arange(n)
+def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches, given that reached before and further pairs."""
     while len(left):
+        apart = root[left] != root[right]
+        left, right = left[apart], right[apart]
         low = np.minimum(root[left], root[right])
         np.minimum.at(root, root[left], low)
         np.minimum.at(root, root[right], low)
-        root = root[root]
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _merge_large(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """The smallest row that each row of one group reaches over near pairs.
+
+    Rows are sorted by their distance to the first reference fingerprint, so
+    a block of rows meets only those whose distance is as near.
+    """
+    distances = distance_table(prints)
+    order = np.argsort(distances[:, 0], kind="stable")
+    prints, distances = prints[order], np.ascontiguousarray(distances[order].T)
+    root = np.arange(len(prints))
+    for start in range(0, len(prints), BLOCK):
+        end = min(start + BLOCK, len(prints))
+        last = np.searchsorted(distances[0], distances[0, end - 1] + max_bits, side="right")
+        near = np.ones((end - start, last - start), dtype=bool)
+        for row in distances:
+            near &= np.abs(row[start:end, None] - row[None, start:last]) <= max_bits
+        left, right = np.nonzero(near)
+        left, right = left + start, right + start
         apart = root[left] != root[right]
         left, right = left[apart], right[apart]
-    while (root != root[root]).any():
-        root = root[root]
-    return root
+        close = np.bitwise_count(prints[left] ^ prints[right]) <= max_bits
+        root = _merge(root, left[close], right[close])
+    smallest = np.full(len(prints), len(prints))
+    np.minimum.at(smallest, root, order)
+    reached = np.empty_like(root)
+    reached[order] = smallest[root]
+    return reached
 
 
 def _links_of(group: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join every near pair's group members, one fewer than members at most."""
-    _, sizes = np.unique(group, return_counts=True)
-    small = np.repeat(sizes <= LARGE_BUCKET, sizes)
+    _, first, sizes = np.unique(group, return_index=True, return_counts=True)
+    small = np.flatnonzero(np.repeat(sizes <= BLOCK, sizes))
     left, right = near_pairs(group[small], prints[small], max_bits)
-    pairs = [(np.flatnonzero(small)[left], np.flatnonzero(small)[right])]
-    rest = np.flatnonzero(~small)
-    for mask in block_masks(max_bits + 5, max_bits) if len(rest) else ():
-        key = prints[rest] & np.uint64(mask)
-        order = np.lexsort((key, group[rest]))
-        at = rest[order]
-        new = np.concatenate(([True], (key[order][1:] != key[order][:-1]) | (group[at][1:] != group[at][:-1])))
-        left, right = near_pairs(np.cumsum(new), prints[at], max_bits)
-        pairs.append((at[left], at[right]))
-    root = _forest(len(prints), *(np.concatenate(ends) for ends in zip(*pairs, strict=True)))
+    root = _merge(np.arange(len(prints)), small[left], small[right])
+    for start, size in zip(first[sizes > BLOCK], sizes[sizes > BLOCK], strict=True):
+        root[start : start + size] = start + _merge_large(prints[start : start + size], max_bits)
     linked = np.flatnonzero(root != np.arange(len(prints)))
     return prints[linked], prints[root[linked]]
 
@@ -126,13 +152,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, name: str = "
     Within a bucket of m fingerprints at most m - 1 links are given, which
     connect the same groups as all its near pairs would.
     """
-    masks = F.array(*(F.struct(F.lit(k).alias("band"), F.col("p").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("key"))
-                      for k, m in enumerate(block_masks(max_bits + 2, max_bits))))
-    buckets = (prints.select(F.col(name).alias("p")).distinct().select(F.explode(masks).alias("at"), "p")
-               .select("at.band", "at.key", "p"))
-    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = buckets.join(sizes, ["band", "key"]).repartition("band", "key").sortWithinPartitions("band", "key", "p")
-    return shared.mapInArrow(_bucket_links(max_bits), "a bigint, b bigint")
+    prints = prints.select(F.col(name).alias("p")).distinct()
+    links = []
+    for blocks in BLOCKS:
+        masks = F.array(*(F.struct(F.lit(k).alias("band"), F.col("p").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("key"))
+                          for k, m in enumerate(block_masks(max(blocks, max_bits + 2), max_bits))))
+        buckets = prints.select(F.explode(masks).alias("at"), "p").select("at.band", "at.key", "p")
+        sizes = checkpointed(buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1"))
+        large = sizes.where(F.col("n") > LARGE_BUCKET) if blocks != BLOCKS[-1] else sizes.limit(0)
+        shared = join_counted(buckets, sizes, ["band", "key"], "n")
+        whole = shared.where(F.col("n") <= LARGE_BUCKET) if large.head(1) else shared
+        dealt = whole.select("band", "key", "p").repartition("band", "key").sortWithinPartitions("band", "key", "p")
+        links.append(dealt.mapInArrow(_bucket_links(max_bits), "a bigint, b bigint"))
+        if whole is shared:
+            break
+        prints = checkpointed(shared.where(F.col("n") > LARGE_BUCKET).select("p").distinct())
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import checkpointed, table
+from tillroll.llm.tables import checkpointed, join_counted, table
 from tillroll.llm.words import (
     SPACED, cover, join_words, ngram_hashes, per_text_sum, pieces, span_hashes, split_words, window_starts,
 )
@@ -143,13 +143,13 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     paths = texts.select("row", "text").mapInArrow(_paths(window, min(GRAIN, window)), "grp bigint, path bigint, row bigint, at int, n int")
 
     # Most word groups occur once in the corpus and cannot be part of a repeated passage.
-    common = paths.groupBy("grp").agg(F.count("*").alias("places")).where("places > 1").drop("places")
-    paths = checkpointed(paths.join(common, "grp"))
+    common = checkpointed(paths.groupBy("grp").agg(F.count("*").alias("places")).where("places > 1"))
+    paths = checkpointed(join_counted(paths, common, ["grp"], "places").drop("places"))
     # One row per different path; a word group with several of them is a branch of the graph.
     different = paths.groupBy("grp", "path").agg(F.count("*").alias("copies"), F.min("row").alias("sample"))
     branches = different.groupBy("grp").agg(F.count("*").alias("ways")).where("ways > 1")
-    told = different.join(branches, "grp", "left")
-    verdicts = paths.join(told, ["grp", "path"]).select(
+    told = checkpointed(different.join(branches, "grp", "left"))
+    verdicts = join_counted(paths, told, ["grp", "path"], "copies").select(
         "row", F.struct("at", "n", (F.col("copies") > 1).alias("whole"),
                         (F.col("ways").isNotNull() & (F.col("row") == F.col("sample"))).alias("opened")).alias("mark"))
     marks = verdicts.groupBy("row").agg(F.collect_list("mark").alias("marks"))

@@ -37,6 +37,26 @@ def stored_by(df: DataFrame, key: str, least_parts: int = 1) -> Iterator[DataFra
         spark.sql(f"drop table {name}")
 
 
+def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str], count: str, least: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``counts``, which holds each key once with its number of rows as ``count``.
+
+    The rows of a common key are dealt to many tasks.  A key is common if it
+    has at least ``least`` rows and over a thousandth of all counted ones, so
+    there are fewer than a thousand such keys to tell every task about.
+    ``counts`` is read several times.
+    """
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    limit = max(least, total // 1000 + 1)
+    common = counts.where(F.col(count) >= limit).select(*keys, F.lit(True).alias("common"))
+    if not common.head(1):
+        return rows.join(counts, keys)
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.when(F.col("common"), F.pmod(F.xxhash64(*rows.columns), F.lit(shares))).otherwise(0)
+    dealt = rows.join(F.broadcast(common), keys, "left").withColumn("share", share.cast("int")).drop("common")
+    each = F.when(F.col(count) >= limit, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(counts.withColumn("share", F.explode(each)), [*keys, "share"]).drop("share")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added while a column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}
