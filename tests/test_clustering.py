@@ -146,3 +146,17 @@ def test_joint_fits_are_local_optima_and_sweep_scores_match(spark):
         single = quality.cluster_quality(feats, labels, cols=COLS).first()
         for field in ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz"):
             assert swept[k][field] == pytest.approx(single[field], rel=1e-9)
+
+
+def test_silhouettes_of_many_points_measure_far_ones_by_interpolation(spark):
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(1500, 3)), rng.normal(size=(1500, 3)) * 0.3 + 6, np.ones((40, 3))])
+    labels = (points[:, 0] > 3).astype(int) + 2 * (points[:, 1] > 0.5)
+    cell = quality._Cell(points, np.arange(1500), 1)
+    cell.add(points[1500:3000] + 50, np.ones((1500, 1)))
+    assert cell.sums.all() and not any(half.sums.any() for half in cell.halves)
+    feats, lab = _frame(spark, points, labels)
+    _, sil, _, _ = _numpy_scores(points, labels)
+    for rows in (None, 1100):
+        got = quality.silhouette_exact(feats, lab, COLS, block_rows=rows).first()
+        assert got.probes == len(points) and got.silhouette == pytest.approx(sil, rel=1e-7)

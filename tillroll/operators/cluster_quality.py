@@ -2,25 +2,31 @@
 
 Inertia, Davies-Bouldin and Calinski-Harabasz need only per-cluster
 aggregates (k rows).  The silhouette needs every point's mean Euclidean
-distance to every cluster, which is quadratic: the exact version lets every two
-blocks of points meet in one pandas task that emits only per-(point, cluster)
-sums, never the pairs themselves; the sampled version measures a bounded, hash-chosen
-set of probe points against all points.
+distance to every cluster: the full version measures every point against all,
+near ones one by one and far ones by interpolation; the sampled version
+measures a bounded, hash-chosen set of probe points against all points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.polynomial.chebyshev import chebvander
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.clustering import Centers
 from tillroll.operators.features import FEATURES
+from tillroll.session import cut_lineage
+
+# Chebyshev nodes between -1 and 1, and what turns Chebyshev polynomials into weights of the nodes.
+NODES = 8
+_NODES = np.cos(np.pi * (np.arange(NODES) + 0.5) / NODES)
+_TO_NODES = (chebvander(_NODES, NODES - 1) * np.where(np.arange(NODES) > 0, 2, 1) / NODES).T
 
 _PARTIAL_SCHEMA = "probe_id long, own int, cluster int, dsum double, cnt long"
 
@@ -68,12 +74,8 @@ def _silhouette_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def silhouette_exact(features: DataFrame, labels: DataFrame, cols: Sequence[str] = FEATURES,
-                     block_rows: int = 2048) -> DataFrame:
-    """Exact mean silhouette of one labelling (one row: probes, silhouette).
-
-    Work is quadratic in the number of points, as the score itself is; use
-    ``silhouette_sampled`` on very large customer bases.
-    """
+                     block_rows: int | None = None) -> DataFrame:
+    """Mean silhouette of one labelling over all points (one row: probes, silhouette)."""
     one = labels.select("customer_id", F.array("cluster").alias("labels"))
     return silhouettes(features, one, 1, cols, block_rows).select("probes", "silhouette")
 
@@ -163,65 +165,139 @@ def cluster_quality(features: DataFrame, labels: DataFrame, centers: Centers | N
     return spark.createDataFrame([(k, inertia, sil, db, ch)], schema)
 
 
-def _block_sums(probes: pd.DataFrame, refs: pd.DataFrame, distances: np.ndarray, clusters: list[tuple[int, int]]) -> pd.DataFrame:
-    """Each probe's distances summed over the refs of every (labelling, cluster)."""
-    labels = np.stack(refs["labels"].to_numpy())
-    members = np.stack([labels[:, t] == c for t, c in clusters], axis=1).astype(np.float64)
-    return pd.DataFrame({"probe_id": probes["customer_id"], "labels": probes["labels"], "sums": list(distances @ members)})
+class _Cell:
+    """Points that lie close together, and their distances summed over the points of every cluster.
 
+    Sums over points far from the cell change smoothly within it: they are
+    measured at ``NODES`` places along each side and interpolated, to about eight
+    digits.  Near points go on to the halves of the cell, and the smallest
+    cells measure their distances one by one.
+    """
 
-def _pair_of_blocks(points: pd.DataFrame, cols: Sequence[str], clusters: list[tuple[int, int]]) -> pd.DataFrame:
-    """Distance sums between two blocks of points, both ways, or within the only one."""
-    parts = [part for _, part in points.groupby("block")]
-    left, right = parts[0], parts[-1]
-    if len(parts) == 1 and not left["alone"].iloc[0]:
-        return pd.DataFrame({"probe_id": [], "labels": [], "sums": []})
-    squares = np.zeros((len(left), len(right)))
-    for c in cols:
-        squares += np.subtract.outer(left[c].to_numpy(np.float64), right[c].to_numpy(np.float64)) ** 2
-    distances = np.sqrt(squares, out=squares)
-    sums = _block_sums(left, right, distances, clusters)
-    return sums if len(parts) == 1 else pd.concat([sums, _block_sums(right, left, distances.T, clusters)])
+    def __init__(self, points: np.ndarray, rows: np.ndarray, clusters: int) -> None:
+        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
+        self.rows, self.halves = rows, []
+        self.middle, self.reach = (low + high) / 2, (high - low) / 2
+        wide = self.reach > 0
+        if not wide.any():
+            self.at = points[rows[:1]]
+        elif len(rows) <= NODES ** int(wide.sum()):
+            self.at = points[rows]
+        else:
+            sides = [m + r * _NODES if r > 0 else np.array([m]) for m, r in zip(self.middle, self.reach)]
+            self.at = np.stack(np.meshgrid(*sides, indexing="ij"), axis=-1).reshape(-1, len(sides))
+            order = rows[np.argpartition(points[rows, np.argmax(self.reach)], len(rows) // 2)]
+            self.halves = [_Cell(points, half, clusters) for half in np.array_split(order, 2)]
+        self.sums = np.zeros((len(self.at), clusters))
+
+    def add(self, others: np.ndarray, members: np.ndarray) -> None:
+        """Adds the distances to ``others``, whose clusters are the ones in the rows of ``members``."""
+        if self.halves:
+            far = (np.abs(others - self.middle) > self.reach + 2 * self.reach.max()).any(axis=1)
+            if not far.all():
+                for half in self.halves:
+                    half.add(others[~far], members[~far])
+            others, members = others[far], members[far]
+        for k in range(0, len(others), 256):
+            squares = sum(np.subtract.outer(x, y) ** 2 for x, y in zip(others[k:k + 256].T, self.at.T))
+            self.sums += np.sqrt(squares).T @ members[k:k + 256]
+
+    def collect(self, total: np.ndarray) -> None:
+        """Writes the sums of every point to its row of ``total``."""
+        for half in self.halves:
+            half.sums += self._weights(half.at) @ self.sums
+            half.collect(total)
+        if not self.halves:
+            total[self.rows] = self.sums
+
+    def _weights(self, at: np.ndarray) -> np.ndarray:
+        """How much each node counts at the given places."""
+        weights = np.ones((len(at), 1))
+        for x, m, r in zip(at.T, self.middle, self.reach):
+            if r > 0:
+                side = chebvander((x - m) / r, NODES - 1) @ _TO_NODES
+                weights = (weights[:, :, None] * side[:, None, :]).reshape(len(at), -1)
+        return weights
+
+
+def _scores(sums: np.ndarray, own: np.ndarray, clusters: list[tuple[int, int]], sizes: np.ndarray) -> pd.DataFrame:
+    """Silhouettes of some points, added up for each labelling."""
+    out = []
+    for t in sorted({t for t, _ in clusters}):
+        of = [i for i, (labelling, _) in enumerate(clusters) if labelling == t]
+        here, n = own[:, of] > 0, sizes[of]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            a = (sums[:, of] * here).sum(axis=1) / ((here * n).sum(axis=1) - 1)
+            b = np.where(here, np.inf, sums[:, of] / n).min(axis=1)
+            score = (b - a) / np.maximum(a, b)
+        fine = ((here * n).sum(axis=1) > 1) & (np.maximum(a, b) > 0) & (len(of) > 1)
+        out.append((t, len(sums), float(np.where(fine, score, 0.0).sum())))
+    return pd.DataFrame(out, columns=["labelling", "probes", "total"])
 
 
 def silhouettes(features: DataFrame, labels: DataFrame, width: int, cols: Sequence[str] = FEATURES,
-                block_rows: int = 2048) -> DataFrame:
-    """Exact mean silhouette of several labellings of the same points.
+                block_rows: int | None = None) -> DataFrame:
+    """Mean silhouette of several labellings of the same points, every point measured against all.
 
     ``labels`` holds customer_id and ``labels``, an array with one cluster per
-    labelling.  Points are hashed into blocks of about ``block_rows``.  Every
-    two blocks meet in one task, which measures their distances once and sums
-    them for the points of both and for all labellings.  A point alone in its
+    labelling.  Points that lie close together form blocks of about
+    ``block_rows``, by default more for more points.  Each block meets all points as
+    a stream, so a task holds no more than its block.  A point alone in its
     cluster scores 0.  Returns labelling, probes, silhouette.
     """
+    cols = list(cols)
     pts = features.select("customer_id", *cols).join(labels.select("customer_id", "labels"), "customer_id")
-    sizes = {(r.t, r.c): r.n for r in pts.select(F.posexplode("labels").alias("t", "c")).groupBy("t", "c").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    clusters, cols = sorted(sizes), list(cols)
-    blocks = max(1, math.ceil(sum(n for (t, _), n in sizes.items() if t == 0) / block_rows))
-    block, other = F.col("block"), F.col("other")
-    keyed = pts.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast(T.IntegerType()))
-    keyed = keyed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("alone", block == other)
-    pairs = keyed.withColumn("low", F.least(block, other)).withColumn("high", F.greatest(block, other))
-    kind = pts.schema["labels"].dataType.simpleString()
-    sums = pairs.groupBy("low", "high").applyInPandas(
-        lambda points: _pair_of_blocks(points, cols, clusters), f"probe_id long, labels {kind}, sums array<double>")
-    total = sums.groupBy("probe_id").agg(F.first("labels").alias("labels"), *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(len(clusters))])
-
-    scores = []
-    for t in range(width):
-        own, own_size, others = F.lit(None), F.lit(None), []
-        for i, (labelling, c) in enumerate(clusters):
-            if labelling == t:
-                here, n = F.col("labels")[t] == c, sizes[labelling, c]
-                own = F.when(here, F.col(f"s{i}")).otherwise(own)
-                own_size = F.when(here, n).otherwise(own_size)
-                others.append(F.when(~here, F.col(f"s{i}") / n))
-        a, b = F.try_divide(own, own_size - 1), F.array_min(F.array(*others)) if others else F.lit(None)
-        score = F.when(own_size > 1, F.try_divide(b - a, F.greatest(a, b))).otherwise(0.0)
-        scores.append(F.coalesce(score, F.lit(0.0)))
-    return total.select(F.posexplode(F.array(*scores)).alias("labelling", "s")).groupBy("labelling").agg(
-        F.count(F.lit(1)).cast(T.LongType()).alias("probes"), F.avg("s").alias("silhouette"))
+    # One row per combination of clusters that some point has.
+    kinds = pts.groupBy("labels").agg(F.count(F.lit(1)).alias("n")).collect()
+    clusters = sorted({(t, c) for r in kinds for t, c in enumerate(r.labels)})
+    members = np.array([[float(r.labels[t] == c) for t, c in clusters] for r in kinds]).reshape(len(kinds), len(clusters))
+    counts = np.array([r.n for r in kinds], dtype=float)
+    sizes, n = counts @ members, int(counts.sum())
+    blocks = max(1, math.ceil(n / (block_rows or max(2048, 16 * math.isqrt(n)))))
+
+    numbers = features.sparkSession.createDataFrame([(r.labels, i) for i, r in enumerate(kinds)], T.StructType([
+        T.StructField("labels", pts.schema["labels"].dataType), T.StructField("kind", T.IntegerType())]))
+    pts = pts.join(F.broadcast(numbers), "labels").select("customer_id", "kind", *cols)
+    # Ranges of the interleaved bits of the coordinates hold points that lie close together.
+    ends = pts.agg(*[F.min(c).alias(f"low_{c}") for c in cols], *[F.max(c).alias(f"high_{c}") for c in cols]).first()
+    place, bits = F.lit(0).cast(T.LongType()), min(8, 60 // len(cols))
+    for d, c in enumerate(cols):
+        span = (ends[f"high_{c}"] - ends[f"low_{c}"] if n else 0) or 1.0
+        step = F.floor((F.col(c) - F.lit(ends[f"low_{c}"])) / F.lit(span) * (2 ** bits - 1)).cast(T.LongType())
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(step, bit) % 2, len(cols) * bit + d)
+    own = cut_lineage(pts.repartitionByRange(blocks, place, F.xxhash64("customer_id"))
+                      .select(F.spark_partition_id().alias("block"), "kind", *cols))
+    every = own.drop("block").crossJoin(F.broadcast(own.select("block").distinct()))
+    # A block's own points come first, then all points.
+    rows = (own.withColumn("other", F.lit(False)).unionByName(every.withColumn("other", F.lit(True)))
+            .repartitionById(blocks, "block").sortWithinPartitions("block", "other"))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, held, cell = None, [], None
+
+        def finish() -> Iterator[pd.DataFrame]:
+            if cell is not None:
+                sums = np.zeros((len(cell.rows), len(clusters)))
+                cell.collect(sums)
+                yield _scores(sums, members[np.concatenate([h["kind"] for h in held])], clusters, sizes)
+
+        for batch in batches:
+            for (block, other), part in batch.groupby(["block", "other"]):
+                if block != current:
+                    yield from finish()
+                    current, held, cell = block, [], None
+                if not other:
+                    held.append(part)
+                    continue
+                if cell is None:
+                    points = np.concatenate([h[cols].to_numpy(np.float64) for h in held])
+                    cell = _Cell(points, np.arange(len(points)), len(clusters))
+                cell.add(part[cols].to_numpy(np.float64), members[part["kind"]])
+        yield from finish()
+
+    return rows.mapInPandas(score, "labelling int, probes long, total double").groupBy("labelling").agg(
+        F.sum("probes").alias("probes"), (F.sum("total") / F.sum("probes")).alias("silhouette"))
 
 
 def sweep_quality(features: DataFrame, fitted: dict[int, list[list[float]]],
