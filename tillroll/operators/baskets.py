@@ -24,6 +24,8 @@ from tillroll.session import cut_lineage
 
 ITEMS = T.ArrayType(T.StringType())
 _COUNT = T.DecimalType(38, 0)
+# Lines whose baskets one task puts together.
+LINES_PER_PART = 1_000_000
 
 
 def build_baskets(lines: DataFrame, invoice: str = "invoice", item: str = "description") -> DataFrame:
@@ -155,25 +157,29 @@ def product_pairs(lines: DataFrame, owners: DataFrame, label: str = "segment",
     customers bought on one invoice.  Products too rare to be in a frequent
     pair are dropped before pairs are formed.
     """
-    bought = cut_lineage(purchases(lines).where(F.col("description").isNotNull())
-                         .join(owners.select("customer_id", label), "customer_id")
-                         .select(label, "invoice", F.col("description").alias("item")).distinct())
+    sold = (purchases(lines).where(F.col("description").isNotNull())
+            .join(owners.select("customer_id", label), "customer_id")
+            .select(label, "invoice", F.col("description").alias("item")))
+    # Invoices hold few repeats: dealing them out first spares each task a table of all lines it reads.
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines.count() / LINES_PER_PART))
+    bought = cut_lineage(sold.repartition(parts, label, "invoice").distinct())
     p, q = Decimal(repr(float(min_support))).as_integer_ratio()
     often = F.col("baskets").cast(_COUNT) * q >= F.col("n").cast(_COUNT) * p
     total = bought.select(label, "invoice").distinct().groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     # One row per label, then at most (mean basket size / min_support) products per label.
     items = bought.groupBy(label, "item").agg(F.count(F.lit(1)).alias("baskets")).join(F.broadcast(total), label).where(often)
-    items = cut_lineage(items)
-
-    baskets = (bought.join(F.broadcast(items.select(label, "item")), [label, "item"])
-               .groupBy(label, "invoice").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    firsts = baskets.select(label, "items", F.posexplode("items").alias("at", "item_a"))
-    pairs = firsts.select(label, "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
-    counts = pairs.groupBy(label, "item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
-
-    a = items.select(label, F.col("item").alias("item_a"), F.col("baskets").alias("with_a"), "n")
-    b = items.select(label, F.col("item").alias("item_b"), F.col("baskets").alias("with_b"))
-    found = counts.join(F.broadcast(a), [label, "item_a"]).where(often).join(F.broadcast(b), [label, "item_b"])
+    # Pairs are counted by the numbers of their products, which take less memory than the names.
+    items = cut_lineage(items.withColumn("id", F.monotonically_increasing_id()))
+
+    baskets = (bought.join(F.broadcast(items.select(label, "item", "id")), [label, "item"])
+               .groupBy(label, "invoice").agg(F.array_sort(F.collect_set(F.struct("item", "id")))["id"].alias("ids")))
+    firsts = baskets.select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+
+    a = items.select(label, F.col("id").alias("a"), F.col("item").alias("item_a"), F.col("baskets").alias("with_a"), "n")
+    b = items.select(F.col("id").alias("b"), F.col("item").alias("item_b"), F.col("baskets").alias("with_b"))
+    found = counts.join(F.broadcast(a), "a").where(often).join(F.broadcast(b), "b")
     return found.select(
         label, "item_a", "item_b", "baskets", (F.col("baskets") / F.col("n")).alias("support"),
         (F.col("baskets") / F.col("with_a")).alias("confidence_ab"),
