@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -98,3 +99,19 @@ def test_rare_contexts_are_kept_in_a_large_corpus(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     scored = language_model.score_texts(docs, F.col("doc_id") == len(texts) - 1).where("held_out").first()
     assert scored.score > scored.base_score + 5
+
+
+def test_shuffled_files_do_not_outlive_their_step(spark, texts):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return set(re.findall(r"shuffle_\d+", disk.getAllBlocks().mkString(" ")))
+
+    before = shuffled()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scored = language_model.score_texts(docs, F.col("doc_id") % 4 == 1)
+    ends = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert scored.count() == len(texts)

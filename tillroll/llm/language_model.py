@@ -10,6 +10,7 @@ these rows the tree decides which contexts to retain.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log2
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.suffix_tree import find
-from tillroll.llm.tables import checkpointed, stored_by, table
+from tillroll.llm.tables import checkpointed, configured, stored_by, table
 from tillroll.llm.words import SPACED_LOWER, mix, per_text_sum, pieces, split_words
 
 DEPTH = 3
@@ -27,11 +28,15 @@ DEPTH = 3
 LEAST_COUNT = 8
 LEAST_GAIN = 3.0
 PRIOR = 2.0
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 # Chunks lie in parts of about so many bytes of text, each read by one task.
 PART_BYTES = 32 << 20
 # Tokens whose strings of one length are counted together.
 RANGE_TOKENS = 4 << 20
+# Slices of such a range, sorted one after the other.
+SLICES = 16
+# Shares of the chunks that are scored one after the other.
+TURNS = 3
 
 END = mix(np.array([0xE0D], dtype=np.uint64))[0]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -83,12 +88,12 @@ class _Chunk:
     def __init__(self, row: dict) -> None:
         self.sizes, self.told = np.array(row["sizes"]), sorted([*(row.get("known") or ()), *(row.get("told") or ())], key=lambda t: t["range"])
         self.words = _unpack(row["words"], np.uint64, row["different"])
-        self.codes = _unpack(row["codes"], np.int32, row["tokens"])
-        self.tokens = self.words[self.codes]
+        codes = _unpack(row["codes"], np.int32, row["tokens"])
+        self.tokens = self.words[codes]
         self.trained = np.repeat(~np.array(row["held_out"], dtype=bool), self.sizes)
         known, counts = self.answers(1, "counts", np.int64)
         at = find(known, self.words)
-        self.counts = np.where(at >= 0, np.append(counts, 0)[at], 0)[self.codes]
+        self.counts = np.where(at >= 0, np.append(counts, 0)[at], 0)[codes]
 
     def answers(self, length: int, *columns) -> list[np.ndarray]:
         """The sorted strings of one length that it was told of, and the given pairs of column and type."""
@@ -96,23 +101,28 @@ class _Chunk:
         wanted = [("strings", np.uint64), *zip(columns[::2], columns[1::2], strict=True)]
         return [np.concatenate([np.zeros(0, kind), *(_unpack(t[name], kind, t["size"]) for t in own)]) for name, kind in wanted]
 
-    def strings(self, most: int, told: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def strings(self, most: int, told: int = 1, sign: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray | None]]:
         """For each length the hash of the string from every token, and whether it can be frequent and lies in one text.
 
-        A string can be frequent if both strings one word shorter are; those of up to ``told`` words are known.
+        A string can be frequent if both strings one word shorter are; those of two to ``told`` words are known.
+        For these the last array has their places in the answers on ``sign`` times their length, else -1.
         """
         n, frequent, ends = len(self.tokens), self.counts >= LEAST_COUNT, self.tokens == END
         keys, good = self.tokens, frequent
-        yield 1, keys, good
+        yield 1, keys, good, None
         for length in range(2, most + 1):
             m = max(n - length + 1, 0)
             longer, fits = np.zeros(n, np.uint64), np.zeros(n, dtype=bool)
             longer[:m] = mix(keys[:m] * _STEP + self.tokens[n - m :])
             fits[:m] = good[:m] & good[1 : m + 1] & ~ends[n - m - 1 : n - 1]
+            at = None
             if length <= told:
-                fits &= find(self.answers(length)[0], longer) >= 0
+                # A search costs more than all else here, and few long strings have frequent parts.
+                places, at = np.flatnonzero(fits), np.full(n, -1)
+                at[places] = find(self.answers(sign * length)[0], longer[places])
+                fits = at >= 0
             keys, good = longer, fits
-            yield length, keys, good
+            yield length, keys, good, at
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Chunk]]:
@@ -139,7 +149,7 @@ def _ask(shortest: int, longest: int, bits: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _chunks(batches):
-            for length, keys, good in chunk.strings(longest, shortest - 1):
+            for length, keys, good, _ in chunk.strings(longest, shortest - 1):
                 if length < shortest:
                     continue
                 good = good | (length == 1)
@@ -160,19 +170,31 @@ def _count(least: int):
 
     def count(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
-        every = np.concatenate([_unpack(r["strings"], np.uint64, r["size"]) for r in rows])
-        counts = np.concatenate([_unpack(r["counts"], np.int64, r["size"]) for r in rows])
-        strings, place, which = np.unique(every, return_index=True, return_inverse=True)
-        total = np.bincount(which, counts, len(strings)).astype(np.int64)[which]
-        first = np.zeros(len(every), dtype=bool)
-        first[place] = True
-        told, at = [], 0
-        for row in rows:
-            own = at + np.flatnonzero(total[at : at + row["size"]] >= least)
-            at += row["size"]
-            if len(own):
-                told.append(row | {"size": len(own), "strings": _pack(every[own]), "counts": _pack(total[own]), "first": _pack(first[own]),
-                                   "n_first": int(first[own].sum()), "total": int(total[own][first[own]].sum())})
+        strings = [_unpack(r["strings"], np.uint64, r["size"]) for r in rows]
+        counts = [_unpack(r["counts"], np.int64, r["size"]) for r in rows]
+        low, high = min(s[0] for s in strings), max(s[-1] for s in strings)
+        cuts = low + (high - low) // np.uint64(SLICES) * np.arange(1, SLICES, dtype=np.uint64)
+        edges = [[0, *np.searchsorted(s, cuts).tolist(), len(s)] for s in strings]
+        own = [[] for _ in rows]
+        # Sorting takes several times the memory of what is sorted, so a slice of the range is counted at a time.
+        for k in range(SLICES):
+            parts = [slice(e[k], e[k + 1]) for e in edges]
+            every = np.concatenate([s[part] for s, part in zip(strings, parts, strict=True)])
+            _, place, which = np.unique(every, return_index=True, return_inverse=True)
+            total = np.bincount(which, np.concatenate([c[part] for c, part in zip(counts, parts, strict=True)]), len(place)).astype(np.int64)[which]
+            first = np.zeros(len(every), dtype=bool)
+            first[place] = True
+            at = 0
+            for found, part in zip(own, parts, strict=True):
+                here = at + np.flatnonzero(total[at : at + part.stop - part.start] >= least)
+                at += part.stop - part.start
+                found.append((every[here], total[here], first[here]))
+        told = []
+        for row, found in zip(rows, own, strict=True):
+            every, total, first = map(np.concatenate, zip(*found, strict=True))
+            if len(every):
+                told.append(row | {"size": len(every), "strings": _pack(every), "counts": _pack(total), "first": _pack(first),
+                                   "n_first": int(first.sum()), "total": int(total[first].sum())})
         return pa.Table.from_pylist(told, pa.schema(_COUNTED))
 
     return count
@@ -195,19 +217,18 @@ def _parts(longest: int):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in _chunks(batches):
             before, seen = chunk.tokens, chunk.counts
-            for length, keys, good in chunk.strings(longest, longest):
+            for length, keys, good, at in chunk.strings(longest, longest):
                 if length == 1:
                     continue
                 strings, counts, first = chunk.answers(length, "counts", np.int64, "first", np.bool_)
-                at = np.where(good, find(strings, keys), -1)
-                places = np.flatnonzero(at >= 0)
+                places = np.flatnonzero(good)
                 place = np.zeros(len(strings), np.int64)
                 place[at[places]] = places
                 own = place[first]
                 columns = [np.full(len(own), length, np.int32), strings[first].view(np.int64), counts[first], before[own].view(np.int64),
                            seen[own], before[own + 1].view(np.int64), chunk.counts[own + length - 1]]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], schema=pa.schema(_PARTS))
-                before, seen = keys, np.where(at >= 0, np.append(counts, 0)[at], 0)
+                before, seen = keys, np.append(counts, 0)[at]
 
     return parts
 
@@ -261,13 +282,14 @@ def _score(longest: int, total: int, different: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _chunks(batches):
             gain = np.zeros(len(chunk.tokens))
-            for length, keys, good in chunk.strings(longest):
+            for length, keys, good, at in chunk.strings(longest, longest, -1):
                 strings, stored, step = chunk.answers(-length, "stored", np.float64, "step", np.float64)
-                at = np.where(good, find(strings, keys), -1)
-                if length > 1:
+                if length == 1:
+                    at = np.where(good, find(strings, keys), -1)
+                else:
                     part, m = gain[length - 1 :], max(len(gain) - length + 1, 0)
                     gain[length - 1 :] = np.where(at[:m] >= 0, np.append(stored, 0.0)[at[:m]], part + steps[:m])
-                steps = np.where(at >= 0, np.append(step, 0.0)[at], 0.0)
+                steps = np.append(step, 0.0)[at]
             first = np.concatenate(([0], np.cumsum(chunk.sizes)))
             base = per_text_sum(np.log10((chunk.counts + 1) / (total + different + 1)), first)
             yield pa.RecordBatch.from_arrays(
@@ -326,14 +348,18 @@ def _score_chunks(chunks: DataFrame, words: DataFrame, bits: int, kind: str, dep
     for more in values[1:]:
         every = every.unionByName(more)
     place = F.shiftleft(F.col("length").cast("bigint"), bits) + F.shiftrightunsigned("string", 64 - bits)
-    asked = known.mapInArrow(_frequent_words, _sql(_ASKED)).unionByName(strings.drop("first"))
-    worth = asked.groupBy("range").cogroup(every.withColumn("range", place).groupBy("range")).applyInArrow(_value, _sql(_VALUED))
-    # Negative lengths keep what strings are worth apart from the counts of words.
-    scored = _tell(chunks, worth.withColumn("length", -F.col("length"))).mapInArrow(
-        _score(longest, total, different),
-        f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-                         "base_score", "score")
+    every, scored = every.withColumn("range", place), []
+    # What strings are worth takes more room than the texts, so it is told to some chunks at a time.
+    for turn in range(TURNS):
+        own = F.pmod(F.xxhash64("chunk"), F.lit(TURNS)) == turn
+        asked = known.where(own).mapInArrow(_frequent_words, _sql(_ASKED)).unionByName(strings.where(own).drop("first")).drop("counts")
+        worth = asked.groupBy("range").cogroup(every.groupBy("range")).applyInArrow(_value, _sql(_VALUED))
+        # Negative lengths keep what strings are worth apart from the counts of words.
+        scored.append(checkpointed(_tell(chunks.where(own), worth.withColumn("length", -F.col("length"))).mapInArrow(
+            _score(longest, total, different),
+            f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")))
+    return reduce(DataFrame.unionByName, scored).select(
+        "id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -354,10 +380,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         _encode, f"chunk bigint, ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens bigint, different bigint, "
                  "words binary, codes binary")
     parts = ceil((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES)
-    with stored_by(chunks, "chunk", parts) as stored:
+    spark = docs.sparkSession
+    # Shuffled files go as soon as their step ends, and a worker gets one chunk at a time.
+    with (configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+          stored_by(chunks, "chunk", parts) as stored,
+          configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "1m")):
         bits = _range_bits(stored)
         with stored_by(_count_words(stored, bits), "chunk", parts) as words:
-            return checkpointed(_score_chunks(stored, words, bits, kind, depth)).withColumnRenamed("id", id_col)
+            return _score_chunks(stored, words, bits, kind, depth).withColumnRenamed("id", id_col)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

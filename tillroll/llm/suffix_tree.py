@@ -30,8 +30,10 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of the wanted values in sorted keys, else -1."""
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    at = np.searchsorted(keys, wanted)
+    np.minimum(at, len(keys) - 1, out=at)
+    at[keys[at] != wanted] = -1
+    return at
 
 
 def longer(numbers: np.ndarray, size: int, ends: np.ndarray | None) -> np.ndarray:
